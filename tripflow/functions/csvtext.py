@@ -13,8 +13,8 @@ from pyspark.sql import Column, functions as F
 FIELD_WITH_SEPARATOR = r'("(?:[^"]+|"")*"|[^,]*),'
 
 
-def split_csv_line(line: str | Column) -> Column:
-    """Array of field texts of a CSV line (NULL for empty fields)."""
+def split_csv_line(line: str | Column, empty_as_null: bool = True) -> Column:
+    """Array of field texts of a CSV line (NULL for empty fields unless asked otherwise)."""
     text = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_WITH_SEPARATOR), 1)
 
@@ -22,6 +22,6 @@ def split_csv_line(line: str | Column) -> Column:
         quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
         inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
         value = F.when(quoted, inner).otherwise(field)
-        return F.when(value != "", value)
+        return F.when(value != "", value) if empty_as_null else value
 
     return F.transform(raw, unquote)
