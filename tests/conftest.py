@@ -25,6 +25,7 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.checkpoint.dir": checkpoints,
         "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

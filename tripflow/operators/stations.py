@@ -25,22 +25,24 @@ def _sides(dep_name: str, ret_name: str) -> Column:
 
 def station_counts(valid: DataFrame, by: str | Column = PERIOD,
                    dep_name: str = "departure_name", ret_name: str = "return_name",
-                   by_name: str = PERIOD) -> DataFrame:
+                   by_name: str = PERIOD, keep_side: bool = False) -> DataFrame:
     """Departures and returns per ``by`` and station name, in one scan and one shuffle.
 
     A return belongs to its trip's ``by`` value (the departure month or date).
     A missing name (NULL or empty) gives up to two NULL-name rows per ``by``:
     one holding the departures without a name and one holding the returns
-    without a name, the result of an outer join on names.
+    without a name, the result of an outer join on names. ``keep_side`` keeps
+    the column telling those two apart (``side``: 0 departures, 1 returns, NULL
+    for named rows), which makes (by, station_name, side) a key.
     """
     by_col = F.col(by) if isinstance(by, str) else by
     sides = valid.select(by_col.alias(by_name), _sides(dep_name, ret_name))
     # Unnamed departures and unnamed returns stay apart: they group on their side.
     null_side = F.when(F.col("station_name").isNull(), F.col("_ret"))
-    return (sides.groupBy(by_name, "station_name", null_side.alias("_null_side"))
-            .agg(F.sum("_dep").cast("bigint").alias("departure_count"),
-                 F.sum("_ret").cast("bigint").alias("return_count"))
-            .drop("_null_side"))
+    counts = (sides.groupBy(by_name, "station_name", null_side.alias("side"))
+              .agg(F.sum("_dep").cast("bigint").alias("departure_count"),
+                   F.sum("_ret").cast("bigint").alias("return_count")))
+    return counts if keep_side else counts.drop("side")
 
 
 def station_metrics(valid: DataFrame) -> DataFrame:
