@@ -44,6 +44,7 @@ CASES = [
     ("temperature_speed_by_day_of_month", W.temperature_speed_by_day_of_month,
      W.TEMPERATURE_SPEED_BY_DAY_OF_MONTH_SQL),
     ("measures_by_year", W.measures_by_year, W.MEASURES_BY_YEAR_SQL),
+    ("rewrite_selected_months", J.rewrite_selected_months, S.REWRITE_SELECTED_MONTHS_SQL),
 ]
 
 

@@ -239,3 +239,9 @@ SELECT departure_id, count(*) AS variants,
        max(n) AS top_name_rows
 FROM _p GROUP BY 1
 """
+
+# Months 2019-09 and 2019-10 re-split from all rows; other months from rows landed before 2020.
+REWRITE_SELECTED_MONTHS_SQL = VALID_TRIPS_CTE + """
+SELECT src_file, src_line, departure, departure_name, return_name, loaded_at, period FROM valid_trips
+WHERE period IN ('2019-09', '2019-10') OR loaded_at < TIMESTAMP '2020-01-01 00:00:00'
+"""
