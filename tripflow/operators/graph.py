@@ -35,33 +35,52 @@ def trip_graph(valid: DataFrame, dep: str = "departure_name", ret: str = "return
     return nodes, edges
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              max_iter: int = 400, check_every: int = 10) -> DataFrame:
-    """Ranks (``station_name``, ``rank``), positive and summing to 1."""
-    nodes = nodes.checkpoint()
-    edges = edges.checkpoint()
+    """Ranks (``station_name``, ``rank``), positive and summing to 1.
+
+    One step is one aggregation: each edge sends ``z(u) * p(u, v)`` to ``v``
+    and each node sends itself 0, so every node gets a row without a join
+    back to the node list. The edges are hash-partitioned by source once and
+    kept in memory; the scores come out of the aggregation partitioned the
+    same way, so the join needs no shuffle and each step has exactly one.
+    Adaptive re-planning is paused during the loop so that partitioning
+    stays fixed. Convergence is judged on normalised scores.
+    """
+    spark = nodes.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The graph is read at every step: keep it in memory, backed by a checkpoint.
+    nodes = nodes.checkpoint().cache()
+    edges = edges.repartition(parts, "u").checkpoint().cache()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("station_name"), F.lit(0.0).alias("rank")).limit(0)
     base = 1.0 / n
-    scores = nodes.select("node", F.lit(base).alias("z"))
-    previous = scores.checkpoint()
-    scores = previous
-    for step in range(1, max_iter + 1):
-        contrib = (edges.join(scores.withColumnRenamed("node", "u"), "u")
-                   .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("z") * F.col("p")).alias("_c")))
-        scores = (nodes.join(contrib, "node", "left")
-                  .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("z")))
-        if step % check_every == 0 or step == max_iter:
-            scores = scores.checkpoint()
-            change = (scores.join(previous.withColumnRenamed("z", "_z0"), "node")
-                      .agg(F.max(F.abs(F.col("z") - F.col("_z0")) / F.col("z"))).first()[0])
-            previous = scores
-            if change is not None and change < tol:
-                log.info("pagerank converged after %d steps (relative change %.3g)", step, change)
-                break
-    total = scores.select(F.sum("z")).scalar()
-    return scores.select(F.col("node").alias("station_name"), (F.col("z") / total).alias("rank"))
+    zero_rows = nodes.select("node", F.lit(0.0).alias("_c"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        scores = nodes.select("node", F.lit(base).alias("z")).repartition(parts, "node").checkpoint()
+        previous, previous_total = scores, 1.0
+        for step in range(1, max_iter + 1):
+            sent = (edges.join(scores.withColumnRenamed("node", "u"), "u")
+                    .select(F.col("v").alias("node"), (F.col("z") * F.col("p")).alias("_c")))
+            scores = (sent.unionByName(zero_rows).groupBy("node")
+                      .agg((F.lit(base) + F.lit(damping) * F.sum("_c")).alias("z")))
+            if step % check_every == 0 or step == max_iter:
+                scores = scores.checkpoint()
+                total = scores.select(F.sum("z")).first()[0]
+                change = (scores.join(previous.withColumnRenamed("z", "_z0"), "node")
+                          .agg(F.max(F.abs(F.col("z") / total - F.col("_z0") / previous_total)
+                                     / (F.col("z") / total)))
+                          .first()[0])
+                previous, previous_total = scores, total
+                if change is not None and change < tol:
+                    log.info("pagerank converged after %d steps (relative change %.3g)", step, change)
+                    break
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return previous.select(F.col("node").alias("station_name"), (F.col("z") / previous_total).alias("rank"))
 
 
 def station_flow_rank(valid: DataFrame) -> DataFrame:
