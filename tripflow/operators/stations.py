@@ -56,16 +56,16 @@ def station_metrics_join_form(valid: DataFrame) -> DataFrame:
     Kept to check the one-scan form against; it reads the trips twice.
     """
     dep = (valid.groupBy(PERIOD, present_name("departure_name").alias("station_name"))
-           .agg(F.count(F.lit(1)).alias("departure_count")))
+           .agg(F.count(F.lit(1)).alias("departure_count")).alias("d"))
     ret = (valid.groupBy(PERIOD, present_name("return_name").alias("station_name"))
-           .agg(F.count(F.lit(1)).alias("return_count")))
-    cond = (dep[PERIOD] == ret[PERIOD]) & (dep["station_name"] == ret["station_name"])
+           .agg(F.count(F.lit(1)).alias("return_count")).alias("r"))
+    cond = (F.col("d.period") == F.col("r.period")) & (F.col("d.station_name") == F.col("r.station_name"))
     joined = dep.join(ret, cond, "full")
     return joined.select(
-        F.coalesce(dep[PERIOD], ret[PERIOD]).alias(PERIOD),
-        F.coalesce(dep["station_name"], ret["station_name"]).alias("station_name"),
-        F.coalesce(dep["departure_count"], F.lit(0)).cast("bigint").alias("departure_count"),
-        F.coalesce(ret["return_count"], F.lit(0)).cast("bigint").alias("return_count"),
+        F.coalesce(F.col("d.period"), F.col("r.period")).alias(PERIOD),
+        F.coalesce(F.col("d.station_name"), F.col("r.station_name")).alias("station_name"),
+        F.coalesce(F.col("departure_count"), F.lit(0)).cast("bigint").alias("departure_count"),
+        F.coalesce(F.col("return_count"), F.lit(0)).cast("bigint").alias("return_count"),
     )
 
 

@@ -34,17 +34,21 @@ def earliest_landed_file(spark: SparkSession, root: str) -> DataFrame:
     return landing.earliest_file(_files(spark, root))
 
 
+def _facts(spark: SparkSession, root: str) -> DataFrame:
+    return landing.file_facts(_files(spark, root), _lines(spark, root))
+
+
 def landed_file_headers(spark: SparkSession, root: str) -> DataFrame:
-    return landing.file_headers(landing.decoded_lines(_files(spark, root), _lines(spark, root)))
+    return landing.file_headers(_facts(spark, root))
 
 
 def unreadable_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    files = _files(spark, root)
-    return landing.unreadable_files(files, landing.decoded_lines(files, _lines(spark, root)))
+    return landing.unreadable_files(_files(spark, root), _facts(spark, root))
 
 
 def landed_file_audit(spark: SparkSession, root: str) -> DataFrame:
-    return landing.landed_file_audit(_files(spark, root), _lines(spark, root))
+    readable = landing.readable_facts(_facts(spark, root))
+    return landing.landed_file_audit(_lines(spark, root), readable)
 
 
 def split_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame, dst: str) -> list[tuple[str, str]]:
@@ -52,13 +56,16 @@ def split_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame,
 
     Every header column is written (one column per distinct name); only the
     months present in this run are replaced. Returns the skipped files with
-    their reasons, which are also logged.
+    their reasons, which are also logged. The per-file facts are computed
+    once and checkpointed; the lines are then read once to bind and write.
     """
-    decoded = landing.decoded_lines(files, lines)
-    skipped = [(r.file_path, r.reason) for r in landing.unreadable_files(files, decoded).collect()]
+    facts = landing.file_facts(files, lines).checkpoint()
+    landing.require_departure(facts)
+    skipped = [(r.file_path, r.reason) for r in landing.unreadable_files(files, facts).collect()]
     for path, reason in skipped:
         log.warning("skipping landed file %s: %s", path, reason)
-    merged = landing.expand_extra(landing.merged_trips(files, lines))
+    readable = landing.readable_facts(facts)
+    merged = landing.expand_extra(landing.merged_trips(lines, readable), landing.extra_names(readable))
     write_by_month(merged, dst)
     return skipped
 

@@ -2,10 +2,12 @@
 
 Files arrive with their own headers (any case, any column order, columns
 missing or extra) and encodings (UTF-8, UTF-8 with a byte order mark, or
-Latin-1). Per-file facts (encoding, header, widest row) are computed by a
-small aggregation per file and joined back to the lines on the file path, so
-lines are never gathered per file in one task; the join is planned after the
-per-file side's size is measured.
+Latin-1). All per-file facts (encoding, header, widest data row, row count)
+come from one aggregation over the lines, so each file is summarised by many
+tasks in parallel and no file's lines are gathered in one place. The facts
+table has one row per file; it is checkpointed and joined back to the lines
+once, to bind fields to column names. That join is planned after the facts'
+size is measured, so it is a broadcast when the file list is small.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from tripflow.functions.times import month_period, parse_timestamp
 CSV_SUFFIX = ".csv"
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
+BYTE_ORDER_MARK = "\ufeff"
 # Trip columns bound by name from each file's header.
 NAMED_COLUMNS = ["departure", "departure_name", "return_name"]
 
@@ -33,61 +36,72 @@ def earliest_file(files: DataFrame) -> DataFrame:
     return csv_files(files).orderBy("file_path").limit(1).select("file_path", "size_bytes")
 
 
-def decoded_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of listed CSV files as text: UTF-8 when every line of the file is valid UTF-8,
-    else Latin-1; a byte order mark at the start of line 1 is removed."""
-    listed = csv_files(files).select("file_path")
-    own = lines.join(listed, "file_path", "left_semi")
-    encoding = own.groupBy("file_path").agg(F.bool_and(F.is_valid_utf8("raw")).alias("_utf8"))
-    text = F.when(F.col("_utf8"), F.decode("raw", UTF8)).otherwise(F.decode("raw", LATIN1))
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    return (own.join(encoding, "file_path")
-            .select("file_path", "line_no", F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1))
-                    .alias("encoding"), text.alias("text")))
+def listed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of listed CSV files."""
+    return lines.join(csv_files(files).select("file_path"), "file_path", "left_semi")
+
+
+def _decode(raw: Column, utf8: Column) -> Column:
+    return F.when(utf8, F.decode(raw, UTF8)).otherwise(F.decode(raw, LATIN1))
+
 
+def _field_count(raw: Column) -> Column:
+    """CSV fields of a line. Commas and quotes are single bytes in UTF-8 and Latin-1
+    alike and never occur inside a UTF-8 multi-byte character, so the count is
+    taken on the byte-preserving Latin-1 decoding, before a file's encoding is known."""
+    return F.size(split_csv_line(F.decode(raw, LATIN1)))
 
-def _lower_all(arr: Column) -> Column:
-    return F.transform(arr, lambda x: F.lower(x))
 
+def file_facts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per listed CSV file with lines: encoding, lower-cased header fields,
+    their count, whether one is ``departure``, the widest data row and the data rows."""
+    per_file = listed_lines(files, lines).groupBy("file_path").agg(
+        F.bool_and(F.is_valid_utf8("raw")).alias("_utf8"),
+        F.max(F.when(F.col("line_no") == 1, F.col("raw"))).alias("_head"),
+        F.max(F.when(F.col("line_no") > 1, _field_count(F.col("raw")))).alias("widest"),
+        F.count(F.when(F.col("line_no") > 1, F.lit(1))).alias("data_rows"))
+    head_text = F.regexp_replace(_decode(F.col("_head"), F.col("_utf8")), "^" + BYTE_ORDER_MARK, "")
+    header = F.transform(split_csv_line(head_text, empty_as_null=False), lambda x: F.lower(x))
+    return (per_file.select(
+        "file_path", F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
+        header.alias("header_columns"), "widest", "data_rows")
+        .select("*", F.size("header_columns").alias("field_count"),
+                F.coalesce(F.array_contains("header_columns", "departure"), F.lit(False)).alias("has_departure")))
 
-def file_headers(decoded: DataFrame) -> DataFrame:
-    """Per file with lines: encoding, lower-cased header fields in order, their count, and
-    whether one of them is exactly ``departure``."""
-    header = _lower_all(split_csv_line("text", empty_as_null=False))
-    heads = decoded.where(F.col("line_no") == 1).select("file_path", "encoding", header.alias("header_columns"))
-    return heads.select("file_path", "encoding", "header_columns",
-                        F.size("header_columns").alias("field_count"),
-                        F.coalesce(F.array_contains("header_columns", "departure"), F.lit(False))
-                        .alias("has_departure"))
 
+def file_headers(facts: DataFrame) -> DataFrame:
+    return facts.select("file_path", "encoding", "header_columns", "field_count", "has_departure")
 
-def unreadable_files(files: DataFrame, decoded: DataFrame) -> DataFrame:
+
+def _too_wide() -> Column:
+    return F.coalesce(F.col("widest") > F.col("field_count"), F.lit(False))
+
+
+def unreadable_files(files: DataFrame, facts: DataFrame) -> DataFrame:
     """Listed CSV files to skip: ``empty`` (no lines) or ``too_many_fields`` (a data line
     holds more fields than the header)."""
-    n_fields = F.size(split_csv_line("text"))
-    widths = decoded.groupBy("file_path").agg(
-        F.max(F.when(F.col("line_no") == 1, n_fields)).alias("_head"),
-        F.max(F.when(F.col("line_no") > 1, n_fields)).alias("_widest"))
     listed = csv_files(files).select("file_path")
-    empty = listed.join(widths, "file_path", "left_anti").select("file_path", F.lit("empty").alias("reason"))
-    wide = (widths.where(F.col("_widest") > F.col("_head"))
-            .select("file_path", F.lit("too_many_fields").alias("reason")))
+    empty = (listed.join(facts.select("file_path"), "file_path", "left_anti")
+             .select("file_path", F.lit("empty").alias("reason")))
+    wide = facts.where(_too_wide()).select("file_path", F.lit("too_many_fields").alias("reason"))
     return empty.unionByName(wide)
 
 
-def bound_rows(files: DataFrame, decoded: DataFrame) -> DataFrame:
+def readable_facts(facts: DataFrame) -> DataFrame:
+    return facts.where(~_too_wide())
+
+
+def bound_rows(lines: DataFrame, readable: DataFrame) -> DataFrame:
     """Data lines of readable files with fields bound to their file's header by name.
 
     ``departure``, ``departure_name`` and ``return_name`` are columns (NULL where
     a file lacks them); every other header field is kept in ``extra`` as
     (name, value) pairs. ``departure`` is still text here.
     """
-    skipped = unreadable_files(files, decoded).select("file_path")
-    heads = (file_headers(decoded).join(skipped, "file_path", "left_anti")
-             .select("file_path", "header_columns"))
-    data = (decoded.where(F.col("line_no") > 1)
-            .select("file_path", "line_no", split_csv_line("text").alias("_fields"))
-            .join(heads, "file_path"))
+    heads = readable.select("file_path", (F.col("encoding") == UTF8).alias("_utf8"), "header_columns")
+    data = (lines.where(F.col("line_no") > 1).join(heads, "file_path")
+            .select("file_path", "line_no", "header_columns",
+                    split_csv_line(_decode(F.col("raw"), F.col("_utf8"))).alias("_fields")))
 
     def field(name: str) -> Column:
         return F.get(F.col("_fields"), F.array_position("header_columns", name).cast("int") - 1)
@@ -99,25 +113,27 @@ def bound_rows(files: DataFrame, decoded: DataFrame) -> DataFrame:
     return data.select("file_path", "line_no", *[field(c).alias(c) for c in NAMED_COLUMNS], pairs.alias("extra"))
 
 
-def merged_trips(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rows of all readable files with a valid departure, parsed, with ``period``.
-
-    Raises when no file has a ``departure`` column.
-    """
-    decoded = decoded_lines(files, lines)
-    if file_headers(decoded).where(F.col("has_departure")).isEmpty():
+def require_departure(facts: DataFrame) -> None:
+    """Stop when no file has a ``departure`` column."""
+    if facts.where(F.col("has_departure")).isEmpty():
         raise ValueError("no landed file has a 'departure' column")
-    rows = bound_rows(files, decoded).withColumn("departure", parse_timestamp("departure"))
+
+
+def merged_trips(lines: DataFrame, readable: DataFrame) -> DataFrame:
+    """Rows of readable files with a valid departure, parsed, with ``period``."""
+    rows = bound_rows(lines, readable).withColumn("departure", parse_timestamp("departure"))
     return rows.where(F.col("departure").isNotNull()).withColumn("period", month_period("departure"))
 
 
-def expand_extra(rows: DataFrame) -> DataFrame:
-    """Turn the ``extra`` pairs into one column per distinct header name.
+def extra_names(readable: DataFrame) -> list[str]:
+    """Distinct header names besides the named columns, from the per-file facts."""
+    names = (readable.select(F.explode("header_columns").alias("n"))
+             .where(~F.col("n").isin(*NAMED_COLUMNS) & (F.col("n") != "")).distinct().orderBy("n"))
+    return [r[0] for r in names.collect()]
 
-    The names are gathered first; their number is bounded by the variety of
-    headers, not by the number of rows.
-    """
-    names = [r[0] for r in rows.select(F.explode("extra.name").alias("n")).distinct().orderBy("n").collect()]
+
+def expand_extra(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Turn the ``extra`` pairs into one column per header name in ``names``."""
     taken = set(rows.columns)
 
     def named(name: str):
@@ -127,20 +143,14 @@ def expand_extra(rows: DataFrame) -> DataFrame:
     return rows.select(*[c for c in rows.columns if c != "extra"], *cols)
 
 
-def landed_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
+def landed_file_audit(lines: DataFrame, readable: DataFrame) -> DataFrame:
     """Per readable file: data rows, rows kept and dropped, first and last month kept."""
-    decoded = decoded_lines(files, lines)
-    rows = bound_rows(files, decoded).withColumn("_ts", parse_timestamp("departure"))
+    rows = bound_rows(lines, readable).withColumn("_ts", parse_timestamp("departure"))
     kept = F.col("_ts").isNotNull()
     period = F.when(kept, month_period("_ts"))
-    audit = rows.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("data_rows"), F.count_if(kept).alias("kept_rows"),
-        F.min(period).alias("first_period"), F.max(period).alias("last_period"))
-    # Readable files with a header only have no data rows.
-    skipped = unreadable_files(files, decoded).select("file_path")
-    readable = (decoded.select("file_path").distinct().join(skipped, "file_path", "left_anti"))
-    return (readable.join(audit, "file_path", "left")
-            .select("file_path", F.coalesce("data_rows", F.lit(0)).alias("data_rows"),
-                    F.coalesce("kept_rows", F.lit(0)).alias("kept_rows"),
-                    (F.coalesce("data_rows", F.lit(0)) - F.coalesce("kept_rows", F.lit(0))).alias("dropped_rows"),
-                    "first_period", "last_period"))
+    audit = rows.groupBy("file_path").agg(F.count_if(kept).alias("kept_rows"), F.min(period).alias("first_period"),
+                                          F.max(period).alias("last_period"))
+    kept_rows = F.coalesce("kept_rows", F.lit(0)).cast("bigint")
+    return (readable.select("file_path", "data_rows").join(audit, "file_path", "left")
+            .select("file_path", F.col("data_rows").cast("bigint").alias("data_rows"), kept_rows.alias("kept_rows"),
+                    (F.col("data_rows") - kept_rows).alias("dropped_rows"), "first_period", "last_period"))
