@@ -17,9 +17,10 @@ TIME_LAYOUT = (
     r"^\d{4}-\d{2}-\d{2}"
     r"([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
 )
-# Trailing zone designator that is dropped to keep the wall-clock time.
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of time and count text.
+WHITE_SPACE = " \t\n\r\f"
+# Shortest accepted text carrying a +HH:MM/-HH:MM offset: YYYY-MM-DDTHH:MM+HH:MM.
+SHORTEST_WITH_OFFSET = 22
 
 
 def _col(c: str | Column) -> Column:
@@ -27,8 +28,21 @@ def _col(c: str | Column) -> Column:
 
 
 def trimmed(c: str | Column) -> Column:
-    """Text with leading and trailing white space removed."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Text with leading and trailing white space removed (no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def _without_zone(t: Column) -> Column:
+    """Text in the accepted layout without its trailing ``Z`` or ``+HH:MM``/``-HH:MM``.
+
+    Only valid after the layout check: then an offset is exactly the last six
+    characters, starting with a sign.
+    """
+    n = F.length(t)
+    sign = F.substring(t, n - 5, 1)
+    return (F.when(t.endswith("Z"), t.substr(F.lit(1), n - 1))
+            .when((n >= SHORTEST_WITH_OFFSET) & sign.isin("+", "-"), t.substr(F.lit(1), n - 6))
+            .otherwise(t))
 
 
 def blank_text(c: str | Column) -> Column:
@@ -43,10 +57,15 @@ def parse_timestamp(c: str | Column) -> Column:
     The calendar check (``2019-06-31`` fails) comes from the strict cast.
     """
     t = trimmed(c)
-    local = F.regexp_replace(t, ZONE_SUFFIX, "")
-    return F.when(t.rlike(TIME_LAYOUT), local.try_cast("timestamp_ntz"))
+    return F.when(t.rlike(TIME_LAYOUT), _without_zone(t).try_cast("timestamp_ntz"))
 
 
 def month_period(ts: str | Column) -> Column:
     """Calendar month of a timestamp as ``yyyy-MM``."""
     return F.date_format(_col(ts), "yyyy-MM")
+
+
+def month_of_valid_text(c: str | Column) -> Column:
+    """``yyyy-MM`` of time text already known to parse: its first seven characters
+    after trimming, which spares formatting the parsed time again."""
+    return F.substring(trimmed(c), 1, 7)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tripflow.functions.times import blank_text, month_period, parse_timestamp
+from tripflow.functions.times import blank_text, month_of_valid_text, parse_timestamp
 
 DEPARTURE = "departure"
 PERIOD = "period"
@@ -39,10 +39,9 @@ def valid_trips(trips: DataFrame, col: str = DEPARTURE) -> DataFrame:
     All other columns pass through unchanged and in order.
     """
     require_columns(trips, [col])
-    parsed = parse_timestamp(col)
-    return (trips.withColumn(col, parsed)
-            .where(F.col(col).isNotNull())
-            .withColumn(PERIOD, month_period(col)))
+    cols = [parse_timestamp(col).alias(col) if c == col else F.col(c) for c in trips.columns]
+    return (trips.select(*cols, month_of_valid_text(col).alias(PERIOD))
+            .where(F.col(col).isNotNull()))
 
 
 def invalid_trips(trips: DataFrame, col: str = DEPARTURE) -> DataFrame:
@@ -56,11 +55,11 @@ def split_counts(trips: DataFrame, col: str = DEPARTURE) -> DataFrame:
     """One row: rows loaded, dropped, kept, and distinct months kept (one pass)."""
     require_columns(trips, [col])
     ts = parse_timestamp(col)
-    return trips.select(ts.alias("_ts")).agg(
+    return trips.select(ts.alias("_ts"), month_of_valid_text(col).alias("_month")).agg(
         F.count(F.lit(1)).alias("rows_loaded"),
         F.count_if(F.col("_ts").isNull()).alias("rows_dropped"),
         F.count_if(F.col("_ts").isNotNull()).alias("rows_kept"),
-        F.count_distinct(month_period("_ts")).alias("periods"),
+        F.count_distinct(F.when(F.col("_ts").isNotNull(), F.col("_month"))).alias("periods"),
     )
 
 

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tripflow.functions.keys import metrics_key, raw_key
-from tripflow.functions.times import month_period, parse_timestamp
+from tripflow.functions.times import month_of_valid_text, parse_timestamp
 from tripflow.operators import reports, stations, trips
 from tripflow.session import apply_job_settings, work_dir
 from tripflow.sinks.files import (
@@ -57,8 +57,8 @@ def split_by_month(raw: DataFrame, dst: str, fmt: str = "parquet") -> dict[str,
     observed = parsed.observe(obs, F.count(F.lit(1)).alias("rows_loaded"),
                               F.count_if(F.col("_ts").isNull()).alias("rows_dropped"))
     valid = (observed.where(F.col("_ts").isNotNull())
-             .withColumn(trips.DEPARTURE, F.col("_ts")).drop("_ts")
-             .withColumn(trips.PERIOD, month_period(trips.DEPARTURE)))
+             .withColumn(trips.PERIOD, month_of_valid_text(trips.DEPARTURE))
+             .withColumn(trips.DEPARTURE, F.col("_ts")).drop("_ts"))
     write_by_month(valid, dst, fmt)
     counts = {k: int(v) for k, v in obs.get.items()}
     counts["rows_kept"] = counts.get("rows_loaded", 0) - counts.get("rows_dropped", 0)
