@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tripflow.functions.names import present_name
 from tripflow.functions.times import parse_timestamp
@@ -94,26 +94,30 @@ def late_trips(valid: DataFrame) -> DataFrame:
 
 
 def weekday_hour_profile(valid: DataFrame) -> DataFrame:
-    """Trips per ISO weekday (1 = Monday) and hour, with each cell's share of all trips."""
-    total = valid.select(F.count(F.lit(1))).scalar()
+    """Trips per ISO weekday (1 = Monday) and hour, with each cell's share of all trips.
+
+    There are at most 7 x 24 cells, so the total is a window over all cells:
+    the trips are read once and the window sees at most 168 rows.
+    """
     weekday = (F.weekday("departure") + 1).cast("int")
-    return (valid.groupBy(weekday.alias("weekday"), F.hour("departure").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("trips"))
-            .withColumn("share", F.col("trips") / total))
+    cells = (valid.groupBy(weekday.alias("weekday"), F.hour("departure").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("trips")))
+    return cells.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
 
 
 def daily_trip_counts_rolling(valid: DataFrame, days: int = 7) -> DataFrame:
     """Trips per date with a trailing ``days``-day average (missing days count 0).
 
-    Each date's count is sent to the ``days`` dates whose window holds it and
-    summed there, so no window runs over the whole series in one task.
+    Each date's count is sent to the ``days`` dates whose window holds it
+    (offset 0 is the date itself) and one aggregation sums them, so no window
+    runs over the whole series in one task and the counts are not joined back.
     """
-    daily = valid.groupBy(departure_date().alias("date")).agg(F.count(F.lit(1)).alias("trip_count"))
-    spread = daily.select(
-        F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1))).alias("date"),
-        F.col("trip_count").alias("_n"))
-    window_sum = spread.groupBy("date").agg(F.sum("_n").alias("_sum"))
-    return (daily.join(window_sum, "date", "left")
+    daily = valid.groupBy(departure_date().alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    spread = daily.select("_n", F.posexplode(F.sequence(F.col("_day"), F.date_add(F.col("_day"), days - 1)))
+                          .alias("_offset", "date"))
+    sums = spread.groupBy("date").agg(F.sum("_n").alias("_sum"),
+                                      F.max(F.when(F.col("_offset") == 0, F.col("_n"))).alias("trip_count"))
+    return (sums.where(F.col("trip_count").isNotNull())
             .select("date", "trip_count", (F.col("_sum") / F.lit(float(days))).alias("avg_7d")))
 
 
@@ -171,17 +175,13 @@ def dedup_trips(trips: DataFrame) -> DataFrame:
                       "distance_m", "duration_s", F.col("_first.loaded_at").alias("loaded_at"), "copies")
 
 
-def _mode_by_count(value: Column, count: Column, tie: Column) -> Column:
-    """Most frequent value, ties to the smallest ``tie``."""
-    return F.min_by(value, F.struct((-count).alias("_n"), tie.alias("_t")))
-
-
 def station_directory(trips: DataFrame) -> DataFrame:
     """Per station id: most common name and coordinates, trips out and in.
 
-    Each trip is read as its departure side and its return side; the sides
-    are reduced once to (id, name, lat, lon) counts, and the three per-id
-    results come from that reduced table.
+    Each trip is read once and counted as its departure side and its return
+    side. The sides are reduced to (id, name, lat, lon) counts; one
+    grouping-sets aggregation then counts names per id and coordinates per id
+    together, and a last aggregation per id picks the modes and totals.
     """
     sides = trips.select(F.inline(F.array(
         F.struct(F.col("departure_id").alias("station_id"), F.col("departure_name").alias("name"),
@@ -193,16 +193,23 @@ def station_directory(trips: DataFrame) -> DataFrame:
     combos = (sides.where(F.col("station_id").isNotNull())
               .groupBy("station_id", "name", "lat", "lon")
               .agg(F.sum("_out").alias("_out"), F.sum("_in").alias("_in"), F.count(F.lit(1)).alias("_n")))
-    totals = combos.groupBy("station_id").agg(F.sum("_out").cast("bigint").alias("trips_out"),
-                                              F.sum("_in").cast("bigint").alias("trips_in"))
-    names = (combos.where(present_name("name").isNotNull())
-             .groupBy("station_id", "name").agg(F.sum("_n").alias("_n"))
-             .groupBy("station_id").agg(_mode_by_count(F.col("name"), F.col("_n"), F.col("name")).alias("name")))
-    coords = (combos.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-              .groupBy("station_id", "lat", "lon").agg(F.sum("_n").alias("_n"))
-              .groupBy("station_id")
-              .agg(_mode_by_count(F.struct("lat", "lon"), F.col("_n"), F.struct("lat", "lon")).alias("_ll")))
-    return (totals.join(names, "station_id", "left").join(coords, "station_id", "left")
+    # ``_by_name`` is 0 for (station_id, name) groups and 1 for (station_id, lat, lon) groups.
+    sets = (combos.groupingSets([["station_id", "name"], ["station_id", "lat", "lon"]], "station_id", "name",
+                                "lat", "lon")
+            .agg(F.sum("_out").alias("_out"), F.sum("_in").alias("_in"), F.sum("_n").alias("_n"),
+                 F.grouping("name").alias("_by_name")))
+    by_name = F.col("_by_name") == 0
+    by_place = F.col("_by_name") == 1
+    named = by_name & present_name("name").isNotNull()
+    placed = by_place & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    name_rank = F.when(named, F.struct((-F.col("_n")).alias("_k"), F.col("name").alias("_t")))
+    place_rank = F.when(placed, F.struct((-F.col("_n")).alias("_k"), F.col("lat").alias("_a"),
+                                         F.col("lon").alias("_b")))
+    return (sets.groupBy("station_id")
+            .agg(F.min_by(F.col("name"), name_rank).alias("name"),
+                 F.min_by(F.struct("lat", "lon"), place_rank).alias("_ll"),
+                 F.sum(F.when(by_name, F.col("_out"))).cast("bigint").alias("trips_out"),
+                 F.sum(F.when(by_name, F.col("_in"))).cast("bigint").alias("trips_in"))
             .select("station_id", "name", F.col("_ll.lat").alias("lat"), F.col("_ll.lon").alias("lon"),
                     "trips_out", "trips_in"))
 

@@ -144,28 +144,35 @@ def approx_distinct_stations(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
 def busiest_stations(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Departure stations taking at least ``min_share`` of all valid trips.
 
-    Counts are exact per name; the total is a scalar subquery, so no row is
-    joined against all others.
+    Counts are exact per name. The per-name counts (unnamed trips as one
+    row) are checkpointed, and the total is their sum, so the trips are read
+    once.
     """
-    total = valid.select(F.count(F.lit(1))).scalar()
-    counts = (valid.where(present_name("departure_name").isNotNull())
-              .groupBy(F.col("departure_name").alias("station_name"))
-              .agg(F.count(F.lit(1)).alias("est_departures")))
-    return (counts.where(F.col("est_departures") >= F.lit(min_share) * total)
+    counts = (valid.groupBy(present_name("departure_name").alias("station_name"))
+              .agg(F.count(F.lit(1)).alias("est_departures"))).checkpoint()
+    total = counts.select(F.sum("est_departures")).scalar()
+    return (counts.where(F.col("station_name").isNotNull() & (F.col("est_departures") >= F.lit(min_share) * total))
             .withColumn("share_est", F.col("est_departures") / total))
 
 
 def station_month_over_month(metrics: DataFrame) -> DataFrame:
     """Each station's monthly departures next to the previous calendar month's.
 
-    The previous month is joined on (station, month), an equi-join, so months
-    with no row (April after the previous October) give NULL.
+    Each (month, station) row is sent to its own month as the current count
+    and to the following calendar month as that month's previous count; one
+    aggregation pairs them, so the counts are not joined with themselves.
+    Months with no row (April after the previous October) give NULL.
     """
     cur = metrics.where(F.col("station_name").isNotNull() & (F.col("departure_count") > 0))
     month_start = F.to_date(F.concat(F.col(PERIOD), F.lit("-01")))
-    keyed = cur.withColumn("_prev_period", F.date_format(F.add_months(month_start, -1), "yyyy-MM"))
-    prev = cur.select(F.col(PERIOD).alias("_prev_period"), "station_name",
-                      F.col("departure_count").alias("prev_departure_count"))
-    joined = keyed.join(prev, ["_prev_period", "station_name"], "left")
-    return joined.select(PERIOD, "station_name", "departure_count", "prev_departure_count",
-                         (F.col("departure_count") - F.col("prev_departure_count")).alias("change"))
+    following = F.date_format(F.add_months(month_start, 1), "yyyy-MM")
+    sent = cur.select("station_name", F.inline(F.array(
+        F.struct(F.col(PERIOD).alias(PERIOD), F.col("departure_count").alias("_cur"),
+                 F.lit(None).cast("bigint").alias("_prev")),
+        F.struct(following.alias(PERIOD), F.lit(None).cast("bigint").alias("_cur"),
+                 F.col("departure_count").alias("_prev")))))
+    paired = sent.groupBy(PERIOD, "station_name").agg(F.max("_cur").alias("departure_count"),
+                                                      F.max("_prev").alias("prev_departure_count"))
+    return (paired.where(F.col("departure_count").isNotNull())
+            .select(PERIOD, "station_name", "departure_count", "prev_departure_count",
+                    (F.col("departure_count") - F.col("prev_departure_count")).alias("change")))

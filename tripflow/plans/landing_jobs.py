@@ -47,7 +47,8 @@ def unreadable_landed_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_file_audit(spark: SparkSession, root: str) -> DataFrame:
-    readable = landing.readable_facts(_facts(spark, root))
+    # The per-file facts are read twice (to bind rows and to list files): keep them once.
+    readable = landing.readable_facts(_facts(spark, root).checkpoint())
     return landing.landed_file_audit(_lines(spark, root), readable)
 
 

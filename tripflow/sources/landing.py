@@ -81,10 +81,10 @@ def unreadable_files(files: DataFrame, facts: DataFrame) -> DataFrame:
     """Listed CSV files to skip: ``empty`` (no lines) or ``too_many_fields`` (a data line
     holds more fields than the header)."""
     listed = csv_files(files).select("file_path")
-    empty = (listed.join(facts.select("file_path"), "file_path", "left_anti")
-             .select("file_path", F.lit("empty").alias("reason")))
-    wide = facts.where(_too_wide()).select("file_path", F.lit("too_many_fields").alias("reason"))
-    return empty.unionByName(wide)
+    checked = listed.join(facts.select("file_path", "widest", "field_count"), "file_path", "left")
+    reason = (F.when(F.col("field_count").isNull(), F.lit("empty"))
+              .when(_too_wide(), F.lit("too_many_fields")))
+    return checked.select("file_path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def readable_facts(facts: DataFrame) -> DataFrame:

@@ -22,64 +22,52 @@ STAGE_BUCKET = "citybike-stage-7f3a"
 TEST_EVENT = "s3:TestEvent"
 
 
-def _event_fields(bucket: Column, key: Column) -> list[Column]:
-    return [bucket.alias("bucket"), key.alias("raw_key")]
+def _outcome(index: Column, bucket: Column, key: Column, outcome: Column) -> Column:
+    return F.struct(index.cast("int").alias("event_index"), bucket.alias("bucket"), key.alias("raw_key"),
+                    outcome.alias("outcome"))
 
 
 def decoded_notices(notices: DataFrame) -> DataFrame:
     """One row per event or rejected message: ``outcome`` is ``event`` or a reject reason.
 
     Columns: message_id, received_at, event_index, bucket, object_key, period, outcome.
+    Each message is classified and turned into its list of outcomes in one
+    projection, then exploded once.
     """
     body = F.col("body")
     has_body = body.isNotNull() & (body != "")
     outer = F.try_parse_json(body)
     message = F.try_variant_get(outer, "$.Message", "string")
     doc = F.when(message.isNotNull(), F.try_parse_json(message)).otherwise(outer)
-    staged = notices.select(
-        "message_id", "received_at", "record", has_body.alias("_has_body"), message.alias("_message"),
-        outer.alias("_outer"), doc.alias("_doc"))
-    bad_json = F.col("_has_body") & (F.col("_outer").isNull() | (F.col("_message").isNotNull() & F.col("_doc").isNull()))
+    staged = notices.select("message_id", "received_at", "record", has_body.alias("_has_body"),
+                            message.alias("_message"), outer.alias("_outer"), doc.alias("_doc"))
+    bad_json = F.col("_has_body") & (F.col("_outer").isNull()
+                                     | (F.col("_message").isNotNull() & F.col("_doc").isNull()))
     is_test = F.coalesce(F.try_variant_get("_doc", "$.Event", "string") == TEST_EVENT, F.lit(False))
     records = F.try_variant_get("_doc", "$.Records", "array<variant>")
-    classified = staged.select(
-        "*",
-        F.when(~F.col("_has_body"), F.lit("inline"))
-        .when(bad_json, F.lit("bad_json"))
-        .when(is_test | records.isNull(), F.lit("skip"))
-        .when(F.size(records) == 0, F.lit("empty_records"))
-        .otherwise(F.lit("records")).alias("_kind"),
-        records.alias("_records"))
-
-    # Messages rejected as a whole.
-    whole = (classified.where(F.col("_kind").isin("bad_json", "empty_records"))
-             .select("message_id", "received_at", F.lit(None).cast("int").alias("event_index"),
-                     F.lit(None).cast("string").alias("bucket"), F.lit(None).cast("string").alias("raw_key"),
-                     F.col("_kind").alias("outcome")))
-    # The queue record is the event.
-    inline = (classified.where(F.col("_kind") == "inline")
-              .select("message_id", "received_at", F.lit(0).alias("event_index"),
-                      *_event_fields(F.col("record.s3.bucket.name"), F.col("record.s3.object.key")),
-                      F.lit("event").alias("outcome")))
-    # Every event of the list, in order.
-    listed = (classified.where(F.col("_kind") == "records")
-              .select("message_id", "received_at", F.posexplode("_records").alias("event_index", "_e"))
-              .select("message_id", "received_at", F.col("event_index").cast("int"),
-                      *_event_fields(F.try_variant_get("_e", "$.s3.bucket.name", "string"),
-                                     F.try_variant_get("_e", "$.s3.object.key", "string")),
-                      F.lit("event").alias("outcome")))
-    events = inline.unionByName(listed)
-    lacking = F.col("bucket").isNull() | F.col("raw_key").isNull()
+    no_value = F.lit(None).cast("string")
+    outcomes = (
+        # The queue record is the event.
+        F.when(~F.col("_has_body"), F.array(_outcome(F.lit(0), F.col("record.s3.bucket.name"),
+                                                     F.col("record.s3.object.key"), F.lit("event"))))
+        .when(bad_json, F.array(_outcome(F.lit(None), no_value, no_value, F.lit("bad_json"))))
+        # Test events and bodies without a list are skipped: no outcome.
+        .when(is_test | records.isNull(), F.lit(None))
+        .when(F.size(records) == 0, F.array(_outcome(F.lit(None), no_value, no_value, F.lit("empty_records"))))
+        # Every event of the list, in order.
+        .otherwise(F.transform(records, lambda e, i: _outcome(
+            i, F.try_variant_get(e, "$.s3.bucket.name", "string"), F.try_variant_get(e, "$.s3.object.key", "string"),
+            F.lit("event")))))
+    rows = staged.select("message_id", "received_at", F.explode(outcomes).alias("_o")).select(
+        "message_id", "received_at", "_o.event_index", "_o.bucket", "_o.raw_key", "_o.outcome")
+    lacking = (F.col("outcome") == "event") & (F.col("bucket").isNull() | F.col("raw_key").isNull())
+    outcome = F.when(lacking, F.lit("no_event")).otherwise(F.col("outcome"))
     decoded_key = F.try_url_decode("raw_key")
-    events = (events.withColumn("outcome", F.when(lacking, F.lit("no_event")).otherwise(F.col("outcome")))
-              .withColumn("object_key", decoded_key)
-              .where((F.col("outcome") == "no_event") | F.coalesce(F.col("object_key").startswith(METRICS_PREFIX),
-                                                                   F.lit(False))))
-    rejected = whole.withColumn("object_key", F.lit(None).cast("string"))
-    out = events.unionByName(rejected)
-    return out.select("message_id", "received_at", "event_index", "bucket", "object_key",
-                      F.when(F.col("outcome") == "event", period_from_key("object_key")).alias("period"),
-                      "outcome")
+    in_scope = (outcome != "event") | F.coalesce(decoded_key.startswith(METRICS_PREFIX), F.lit(False))
+    return (rows.where(in_scope)
+            .select("message_id", "received_at", "event_index", "bucket", decoded_key.alias("object_key"),
+                    F.when(outcome == "event", period_from_key(decoded_key)).alias("period"),
+                    outcome.alias("outcome")))
 
 
 def notification_events(decoded: DataFrame) -> DataFrame:
@@ -93,23 +81,23 @@ def first_arrivals(metric_files: DataFrame) -> DataFrame:
     return metric_files.groupBy("file_key").agg(F.min("arrived_at").alias("_first_arrival"))
 
 
-def with_object_check(events: DataFrame, metric_files: DataFrame, bucket: str = STAGE_BUCKET) -> DataFrame:
-    """Events with ``exists``: the bucket is the stage bucket and the object had arrived."""
+def with_object_check(decoded: DataFrame, metric_files: DataFrame, bucket: str = STAGE_BUCKET) -> DataFrame:
+    """Decoded rows with ``exists``: for events, the bucket is the stage bucket and the
+    object had arrived by the time of the notice (NULL for rejected messages)."""
     arrivals = first_arrivals(metric_files)
-    joined = events.join(arrivals, events["object_key"] == arrivals["file_key"], "left")
+    joined = decoded.join(arrivals, decoded["object_key"] == arrivals["file_key"], "left")
     exists = ((F.col("bucket") == bucket) & F.col("_first_arrival").isNotNull()
               & (F.col("_first_arrival") <= F.col("received_at")))
-    return joined.select(*[events[c] for c in events.columns], exists.alias("exists"))
+    return joined.select(*[decoded[c] for c in decoded.columns],
+                         F.when(F.col("outcome") == "event", F.coalesce(exists, F.lit(False))).alias("exists"))
 
 
 def notification_rejects(decoded: DataFrame, metric_files: DataFrame, bucket: str = STAGE_BUCKET) -> DataFrame:
     """Messages and events that cannot be loaded, each with a reason."""
-    whole = (decoded.where(F.col("outcome") != "event")
-             .select("message_id", "event_index", F.col("outcome").alias("reason")))
-    missing = (with_object_check(notification_events(decoded), metric_files, bucket)
-               .where(~F.col("exists"))
-               .select("message_id", "event_index", F.lit("missing_object").alias("reason")))
-    return whole.unionByName(missing)
+    checked = with_object_check(decoded, metric_files, bucket)
+    reason = (F.when(F.col("outcome") != "event", F.col("outcome"))
+              .when(~F.col("exists"), F.lit("missing_object")))
+    return checked.select("message_id", "event_index", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def announced_versions(events: DataFrame, metric_files: DataFrame, bucket: str = STAGE_BUCKET) -> DataFrame:
