@@ -78,6 +78,20 @@ def split_landed_files_by_month(spark: SparkSession, root: str) -> DataFrame:
         "file_path", "line_no", "departure", "departure_name", "return_name", "period")
 
 
+def split_landed_folder(spark: SparkSession, src: str, dst: str) -> dict[str, object]:
+    """Read the CSV files below ``src`` (headers bound by name, encodings detected per file),
+    drop rows without a valid departure and write by month to ``dst``.
+
+    Returns rows loaded, dropped and kept, and the skipped files with reasons.
+    """
+    from tripflow.plans.trip_jobs import split_by_month
+    from tripflow.sources.csvfiles import read_landed_csv
+
+    rows, skipped = read_landed_csv(spark, src)
+    counts = split_by_month(rows, dst)
+    return {**counts, "skipped": skipped}
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 LIST_LANDED_CSV_FILES_SQL = """
