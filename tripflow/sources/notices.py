@@ -27,12 +27,13 @@ def _outcome(index: Column, bucket: Column, key: Column, outcome: Column) -> Col
                     outcome.alias("outcome"))
 
 
-def decoded_notices(notices: DataFrame) -> DataFrame:
+def decoded_notices(notices: DataFrame, first_only: bool = False) -> DataFrame:
     """One row per event or rejected message: ``outcome`` is ``event`` or a reject reason.
 
     Columns: message_id, received_at, event_index, bucket, object_key, period, outcome.
     Each message is classified and turned into its list of outcomes in one
-    projection, then exploded once.
+    projection, then exploded once. ``first_only`` keeps only the first event
+    of each list, for consumers that read one event per message.
     """
     body = F.col("body")
     has_body = body.isNotNull() & (body != "")
@@ -45,6 +46,8 @@ def decoded_notices(notices: DataFrame) -> DataFrame:
                                      | (F.col("_message").isNotNull() & F.col("_doc").isNull()))
     is_test = F.coalesce(F.try_variant_get("_doc", "$.Event", "string") == TEST_EVENT, F.lit(False))
     records = F.try_variant_get("_doc", "$.Records", "array<variant>")
+    if first_only:
+        records = F.when(F.size(records) > 0, F.slice(records, 1, 1)).otherwise(records)
     no_value = F.lit(None).cast("string")
     outcomes = (
         # The queue record is the event.
