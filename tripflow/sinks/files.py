@@ -35,15 +35,24 @@ def ensure_apart(df: DataFrame, dst: str) -> None:
 
 
 def write_by_month(df: DataFrame, dst: str, fmt: str = "parquet", partition_col: str = "period",
-                   one_file_per_month: bool = False) -> None:
+                   one_file_per_month: bool = False, rebalance: bool = False) -> None:
     """Write ``df`` partitioned by month, replacing only the months present.
 
-    Large inputs are rebalanced so a busy month is split over several tasks
-    and files; small outputs can ask for one file per month.
+    By default each task writes the months of its own input, with no
+    shuffle: trip exports arrive month by month, so a task holds one or two
+    months and writes that many files, and a busy month is spread over as many
+    tasks as its input. ``rebalance`` shuffles rows by month first (balanced
+    files for input in no particular order); ``one_file_per_month`` suits
+    small outputs such as metrics.
     """
     spark = df.sparkSession
     _dynamic(spark)
-    staged = df.repartition(partition_col) if one_file_per_month else df.hint("rebalance", partition_col)
+    if one_file_per_month:
+        staged = df.repartition(partition_col)
+    elif rebalance:
+        staged = df.hint("rebalance", partition_col)
+    else:
+        staged = df
     writer = staged.write.mode("overwrite").partitionBy(partition_col)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(dst)
