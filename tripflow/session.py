@@ -15,7 +15,10 @@ from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive re-planning (coalescing small shuffle
 # partitions, splitting skewed join partitions, switching to broadcast joins only
-# after measuring the build side), UTC wall clock, and strict ANSI semantics.
+# after measuring the build side), UTC wall clock, strict ANSI semantics, and a
+# state store suited to large streaming state. On a cluster, also size
+# spark.sql.shuffle.partitions (or the adaptive initial partition number) for
+# the data, e.g. a few thousand for tens of terabytes.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +29,11 @@ SCALE_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state (running counts, open windows) lives in RocksDB off the JVM
+    # heap, with changelog checkpoints so each batch commits only what changed.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
