@@ -60,13 +60,20 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, setting a local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    Taken from the session (``spark.checkpoint.dir``). Only a local-mode
+    session without one gets a fresh local folder; on a cluster every
+    executor must reach the folder, so a missing setting is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tripflow-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
