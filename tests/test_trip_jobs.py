@@ -45,6 +45,7 @@ CASES = [
      W.TEMPERATURE_SPEED_BY_DAY_OF_MONTH_SQL),
     ("measures_by_year", W.measures_by_year, W.MEASURES_BY_YEAR_SQL),
     ("rewrite_selected_months", J.rewrite_selected_months, S.REWRITE_SELECTED_MONTHS_SQL),
+    ("station_metrics_for_periods", J.station_metrics_for_periods, S.STATION_METRICS_FOR_PERIODS_SQL),
 ]
 
 
@@ -55,3 +56,16 @@ def test_job_matches_reference_sql(spark, scale, name, job, sql):
     actual = job(spark, root).toPandas()
     expected = duckdb_result(root, sql, TABLES)
     assert_same_rows(actual, expected)
+
+
+def test_republish_reads_only_chosen_months(spark):
+    import tempfile
+
+    root = data_root("sf0.01")
+    base = tempfile.mkdtemp(prefix="republish-")
+    J.split_by_month(spark.read.parquet(f"{root}/bike_trips.parquet"), f"{base}/monthly")
+    monthly = J.read_by_month(spark, f"{base}/monthly", J.SPLIT_SCHEMA, periods=["2019-09"])
+    plan = monthly._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(period" in plan and "2019-09" in plan
+    out = J.republish_metrics(spark, f"{base}/monthly", f"{base}/metrics", ["2019-09"])
+    assert {r.period for r in out.select("period").distinct().collect()} == {"2019-09"}

@@ -82,7 +82,10 @@ def trip_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trips_for_period(spark: SparkSession, root: str, period: str = "2019-07") -> DataFrame:
-    return trips.filter_period(_valid(spark, root), period)
+    """Valid trips of one month. A trip of month ``period`` has departure text containing
+    it, so that cheap test (pushed to the Parquet reader) runs before the parse."""
+    raw = _trips(spark, root).where(F.col(trips.DEPARTURE).contains(period))
+    return trips.filter_period(trips.valid_trips(raw), period)
 
 
 def parse_departure_times(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +147,27 @@ def station_metrics(spark: SparkSession, root: str) -> DataFrame:
     return back.select(trips.PERIOD, "station_name", "departure_count", "return_count")
 
 
+def republish_metrics(spark: SparkSession, dataset: str, dst: str, periods: list[str]) -> DataFrame:
+    """Recompute station metrics for ``periods`` from the month-partitioned trip dataset at
+    ``dataset`` and republish them under ``dst``, replacing only those months.
+
+    Only the chosen months' partitions are read.
+    """
+    monthly = read_by_month(spark, dataset, SPLIT_SCHEMA, periods=periods)
+    metrics = stations.station_metrics(monthly)
+    write_metrics_csv(metrics.select("station_name", "departure_count", "return_count", trips.PERIOD), dst)
+    return read_by_month(spark, dst, METRICS_SCHEMA, fmt="csv", periods=periods).select(
+        trips.PERIOD, "station_name", "departure_count", "return_count")
+
+
+def station_metrics_for_periods(spark: SparkSession, root: str,
+                                periods: tuple[str, ...] = ("2019-09", "2019-10")) -> DataFrame:
+    """Split the trips by month, then recompute and republish the metrics of ``periods`` only."""
+    base = work_dir(spark, "metrics-for-periods")
+    split_by_month(_trips(spark, root), f"{base}/monthly")
+    return republish_metrics(spark, f"{base}/monthly", f"{base}/metrics", list(periods))
+
+
 def station_metrics_counts(spark: SparkSession, root: str) -> DataFrame:
     """The station counts alone, without publishing them (one scan, one shuffle)."""
     return stations.station_metrics(_valid(spark, root, NAME_COLUMNS))

@@ -245,3 +245,6 @@ REWRITE_SELECTED_MONTHS_SQL = VALID_TRIPS_CTE + """
 SELECT src_file, src_line, departure, departure_name, return_name, loaded_at, period FROM valid_trips
 WHERE period IN ('2019-09', '2019-10') OR loaded_at < TIMESTAMP '2020-01-01 00:00:00'
 """
+
+STATION_METRICS_FOR_PERIODS_SQL = ("SELECT * FROM (" + STATION_METRICS_SQL
+                                   + ") WHERE period IN ('2019-09', '2019-10')")
