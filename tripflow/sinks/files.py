@@ -7,6 +7,8 @@ other month's files untouched.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 # CSV dialect used at the edges: quote with ", escape quotes by doubling, keep
@@ -26,11 +28,18 @@ def _dynamic(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def _plain(path: str) -> str:
+    return re.sub(r"^file:(//)?", "", path)
+
+
 def ensure_apart(df: DataFrame, dst: str) -> None:
-    """Refuse to write into a folder the input is read from."""
-    target = dst.rstrip("/") + "/"
+    """Refuse an output folder that holds input files or lies inside a folder holding them,
+    so a later run cannot read its own output as input."""
+    target = _plain(dst).rstrip("/") + "/"
     for f in df.inputFiles():
-        if f.startswith(target) or f.replace("file://", "").startswith(target.replace("file://", "")):
+        path = _plain(f)
+        folder = path.rsplit("/", 1)[0] + "/"
+        if path.startswith(target) or target.startswith(folder):
             raise ValueError(f"output {dst} overlaps the input file {f}")
 
 
