@@ -7,6 +7,8 @@ Valid trips carry the parsed time in ``departure`` and its calendar month in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tripflow.functions.times import blank_text, month_of_valid_text, parse_timestamp
@@ -33,15 +35,22 @@ def with_parsed_departure(trips: DataFrame, col: str = DEPARTURE, into: str = "d
     return trips.withColumn(into, parse_timestamp(col))
 
 
-def valid_trips(trips: DataFrame, col: str = DEPARTURE) -> DataFrame:
+def valid_trips(trips: DataFrame, col: str = DEPARTURE, metrics_name: str | None = None) -> DataFrame:
     """Trips whose departure parses, with the parsed time in place and ``period``.
 
-    All other columns pass through unchanged and in order.
+    All other columns pass through unchanged and in order. Rows loaded and
+    dropped are published as observed metrics of the query (named
+    ``metrics_name``, or a fresh ``valid_trips_...`` name), for monitoring.
+    Observing them between the parse and the filter also keeps the optimizer
+    from moving the filter below the parse and evaluating the parse twice.
     """
     require_columns(trips, [col])
     cols = [parse_timestamp(col).alias(col) if c == col else F.col(c) for c in trips.columns]
-    return (trips.select(*cols, month_of_valid_text(col).alias(PERIOD))
-            .where(F.col(col).isNotNull()))
+    parsed = trips.select(*cols, month_of_valid_text(col).alias(PERIOD))
+    counted = parsed.observe(metrics_name or f"valid_trips_{uuid.uuid4().hex[:12]}",
+                             F.count(F.lit(1)).alias("rows_loaded"),
+                             F.count_if(F.col(col).isNull()).alias("rows_dropped"))
+    return counted.where(F.col(col).isNotNull())
 
 
 def invalid_trips(trips: DataFrame, col: str = DEPARTURE) -> DataFrame:
