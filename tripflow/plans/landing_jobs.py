@@ -57,16 +57,25 @@ def split_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame,
 
     Every header column is written (one column per distinct name); only the
     months present in this run are replaced. Returns the skipped files with
-    their reasons, which are also logged. The per-file facts are computed
-    once and checkpointed; the lines are then read once to bind and write.
+    their reasons, which are also logged. The per-file facts (one row per file)
+    are computed once, checkpointed and gathered with the file list, so the
+    departure check, the skip list and the column names need no further jobs;
+    the lines are then read once to bind and write.
     """
     facts = landing.file_facts(files, lines).checkpoint()
-    landing.require_departure(facts)
-    skipped = [(r.file_path, r.reason) for r in landing.unreadable_files(files, facts).collect()]
+    summary = facts.select("file_path", "header_columns", "widest", "field_count", "has_departure").collect()
+    listed = [r.file_path for r in landing.csv_files(files).select("file_path").collect()]
+    if not any(r.has_departure for r in summary):
+        raise ValueError("no landed file has a 'departure' column")
+    with_lines = {r.file_path: r for r in summary}
+    skipped = [(p, "empty") for p in listed if p not in with_lines]
+    skipped += [(r.file_path, "too_many_fields") for r in summary if r.widest is not None and r.widest > r.field_count]
     for path, reason in skipped:
         log.warning("skipping landed file %s: %s", path, reason)
-    readable = landing.readable_facts(facts)
-    merged = landing.expand_extra(landing.merged_trips(lines, readable), landing.extra_names(readable))
+    too_wide = {p for p, reason in skipped if reason == "too_many_fields"}
+    names = sorted({n for r in summary if r.file_path not in too_wide for n in r.header_columns
+                    if n and n not in landing.NAMED_COLUMNS})
+    merged = landing.expand_extra(landing.merged_trips(lines, landing.readable_facts(facts)), names)
     write_by_month(merged, dst)
     return skipped
 

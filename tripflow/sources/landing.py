@@ -125,13 +125,6 @@ def merged_trips(lines: DataFrame, readable: DataFrame) -> DataFrame:
     return rows.where(F.col("departure").isNotNull()).withColumn("period", month_period("departure"))
 
 
-def extra_names(readable: DataFrame) -> list[str]:
-    """Distinct header names besides the named columns, from the per-file facts."""
-    names = (readable.select(F.explode("header_columns").alias("n"))
-             .where(~F.col("n").isin(*NAMED_COLUMNS) & (F.col("n") != "")).distinct().orderBy("n"))
-    return [r[0] for r in names.collect()]
-
-
 def expand_extra(rows: DataFrame, names: list[str]) -> DataFrame:
     """Turn the ``extra`` pairs into one column per header name in ``names``."""
     taken = set(rows.columns)
