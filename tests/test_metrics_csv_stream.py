@@ -9,7 +9,8 @@ import duckdb
 
 from tests.conftest import data_root
 from tripflow.operators import stats
-from tripflow.plans import stream_jobs
+from tripflow.plans import stats_jobs, stream_jobs
+from tripflow.sources.csvfiles import read_day_figures_csv, read_metrics_csv
 from tripflow.sources.tables import read_table
 from tripflow.streaming import jobs
 from tripflow.streaming.sources import metrics_csv_stream
@@ -21,11 +22,9 @@ def _csv_field(value):
     return '"' + value.replace('"', '""') + '"' if any(c in value for c in ',"\n') or value == "" else value
 
 
-def test_folder_stream_matches_table_stream(spark):
-    root = data_root("sf0.01")
-    bucket = tempfile.mkdtemp(prefix="bucket-")
+def _write_first_versions(root: str, bucket: str) -> None:
+    """Write the earliest version of each metrics key as the file that arrived first."""
     con = duckdb.connect()
-    # The earliest version of each key, written as the file that arrived first.
     rows = con.execute(f"""
         SELECT m.file_key, epoch(m.arrived_at), m.line_no, station_name, departure_count, return_count
         FROM read_parquet('{root}/metric_files.parquet') m
@@ -42,6 +41,12 @@ def test_folder_stream_matches_table_stream(spark):
             f.write("station_name,departure_count,return_count\n")
             f.write("\n".join(",".join(_csv_field(v) for v in line) for line in lines))
         os.utime(target, (arrived, arrived))
+
+
+def test_folder_stream_matches_table_stream(spark):
+    root = data_root("sf0.01")
+    bucket = tempfile.mkdtemp(prefix="bucket-")
+    _write_first_versions(root, bucket)
     base = tempfile.mkdtemp(prefix="folder-stream-")
     table = f"{base}/table"
     stats.initialise(read_table(spark, root, "station_stats", stats.STATS_COLUMNS), table)
@@ -50,3 +55,24 @@ def test_folder_stream_matches_table_stream(spark):
     got = {tuple(r) for r in stats.read_table_at(spark, table).collect()}
     want = {tuple(r) for r in stream_jobs.stream_metric_files(spark, root).collect()}
     assert got == want
+
+
+def test_batch_load_of_metrics_files_matches_table_stream(spark):
+    root = data_root("sf0.01")
+    bucket = tempfile.mkdtemp(prefix="bucket-")
+    _write_first_versions(root, bucket)
+    base = tempfile.mkdtemp(prefix="folder-batch-")
+    table = f"{base}/table"
+    stats.initialise(read_table(spark, root, "station_stats", stats.STATS_COLUMNS), table)
+    stats_jobs.load_metrics(spark, read_metrics_csv(spark, bucket), table, f"{base}/rejects")
+    got = {tuple(r) for r in stats.read_table_at(spark, table).collect()}
+    assert got == {tuple(r) for r in stream_jobs.stream_metric_files(spark, root).collect()}
+
+
+def test_day_figures_csv_reader(spark):
+    path = tempfile.mkdtemp(prefix="figures-") + "/day_figures.csv"
+    # Made-up daily figures with an empty value.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("date,avg_distance,avg_duration,avg_speed,avg_temperature\n2020-05-01,1500,600,9,10\n2020-05-02,,300,8,-2\n")
+    rows = read_day_figures_csv(spark, path).orderBy("date").collect()
+    assert [r.avg_distance for r in rows] == [1500.0, None] and rows[1].avg_temperature == -2.0

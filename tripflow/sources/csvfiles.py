@@ -128,3 +128,34 @@ def _read_group(spark: SparkSession, files: list[str], encoding: str, header: li
             named.append(F.col(c).alias(name))
             seen.add(name)
     return rows.select(plain_path(F.col("_metadata.file_path")).alias("file_path"), *named)
+
+
+# Columns of a station-metrics CSV file, in the order the metrics writer uses.
+METRICS_CSV_SCHEMA = "station_name STRING, departure_count STRING, return_count STRING"
+
+
+def read_metrics_csv(spark: SparkSession, bucket_root: str, prefix: str = "metrics/") -> DataFrame:
+    """Metrics CSV files below ``bucket_root``/``prefix`` as rows of file versions.
+
+    Rows carry ``file_key`` (the path below the bucket root), ``arrived_at``
+    (the file's modification time), ``line_no`` (position in the file, from 2;
+    files are small and read whole, in order) and the three columns as text,
+    the shape the metrics loader takes.
+    """
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(bucket_root)
+    qualified = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hroot).toString()
+    root = qualified.rstrip("/") + "/"
+    rows = (spark.read.schema(METRICS_CSV_SCHEMA).options(**CSV_OPTIONS)
+            .option("pathGlobFilter", CSV_GLOB).option("recursiveFileLookup", "true").csv(root + prefix))
+    return rows.select(F.substring(plain_path(F.col("_metadata.file_path")), len(root) + 1, 1 << 20).alias("file_key"),
+                       (F.monotonically_increasing_id() + 2).alias("line_no"),
+                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+                       "station_name", "departure_count", "return_count")
+
+
+def read_day_figures_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The daily figures file the BI workbook reads: a header CSV with a date and four reals."""
+    from tripflow.operators.workbook import DAY_FIGURES_DDL
+
+    return spark.read.schema(DAY_FIGURES_DDL).options(**CSV_OPTIONS, multiLine="true").csv(path)
