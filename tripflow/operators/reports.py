@@ -6,12 +6,9 @@ shares are scalar subqueries rather than joins.
 
 from __future__ import annotations
 
-import unicodedata
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
-
-from tripflow.functions.names import present_name
+from tripflow.functions.names import folded_name, present_name
 from tripflow.functions.times import parse_timestamp
 from tripflow.operators.trips import PERIOD, departure_date
 
@@ -214,25 +211,15 @@ def station_directory(trips: DataFrame) -> DataFrame:
                     "trips_out", "trips_in"))
 
 
-# White space trimmed from folded names.
-ASCII_SPACE = " \t\n\r\f\v"
-
-
-@F.pandas_udf(T.StringType())
-def _fold_name(names: pd.Series) -> pd.Series:
-    """NFC form, trimmed and lower-cased: spellings a reader takes for the same name."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip(ASCII_SPACE).lower())
-
-
 def station_name_variants(trips: DataFrame) -> DataFrame:
     """Per departure station id: exact spellings, folded spellings, and the top name.
 
-    Rows are first reduced to (id, name) counts; only those distinct pairs go
-    through the Unicode folding, which Spark has no built-in for.
+    Rows are first reduced to (id, name) counts; only those distinct pairs are
+    folded (NFC, trimmed, lower-cased).
     """
     pairs = (trips.where(F.col("departure_id").isNotNull() & present_name("departure_name").isNotNull())
              .groupBy("departure_id", "departure_name").agg(F.count(F.lit(1)).alias("_n")))
-    folded = pairs.withColumn("_folded", _fold_name("departure_name"))
+    folded = pairs.withColumn("_folded", folded_name("departure_name"))
     top = F.min_by(F.struct(F.col("departure_name").alias("name"), F.col("_n").alias("rows")),
                    F.struct((-F.col("_n")).alias("_k"), F.col("departure_name").alias("_t")))
     return (folded.groupBy("departure_id")
