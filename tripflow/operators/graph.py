@@ -69,13 +69,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                       .agg((F.lit(base) + F.lit(damping) * F.sum("_c")).alias("z")))
             if step % check_every == 0 or step == max_iter:
                 scores = scores.checkpoint()
-                total = scores.select(F.sum("z")).first()[0]
-                change = (scores.join(previous.withColumnRenamed("z", "_z0"), "node")
-                          .agg(F.max(F.abs(F.col("z") / total - F.col("_z0") / previous_total)
-                                     / (F.col("z") / total)))
-                          .first()[0])
-                previous, previous_total = scores, total
-                if change is not None and change < tol:
+                # Relative change of normalised scores: |1 - (z0 / z) * (T / T0)|, largest at the
+                # extreme ratios, so one aggregation gives the total and the change.
+                check = (scores.join(previous.withColumnRenamed("z", "_z0"), "node")
+                         .agg(F.sum("z").alias("total"), F.min(F.col("_z0") / F.col("z")).alias("low"),
+                              F.max(F.col("_z0") / F.col("z")).alias("high"))
+                         .first())
+                scale = check.total / previous_total
+                change = max(abs(1 - check.low * scale), abs(1 - check.high * scale))
+                previous, previous_total = scores, check.total
+                if change < tol:
                     log.info("pagerank converged after %d steps (relative change %.3g)", step, change)
                     break
     finally:
