@@ -80,3 +80,19 @@ def test_file_names_with_special_characters(spark):
     assert [(os.path.basename(p), r) for p, r in skipped] == [("empty.csv", "empty")]
     got = rows.collect()
     assert len(got) == 1 and got[0].file_path.endswith("/x y/a b+%.csv") and got[0].departure_name == "Töölö"
+
+
+def test_infer_types_over_merged_files(spark):
+    folder = tempfile.mkdtemp(prefix="landed-infer-")
+    # Made-up files: distance is whole numbers in one file and decimals in another;
+    # note is text; the column missing from one file stays NULL there.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("departure,departure_name,distance,note\n2020-05-01 08:00:00,A,1000,x\n2020-05-01 09:00:00,B,,y")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write("Distance,departure,count\n12.5,2020-05-02 08:00:00,3")
+    rows, skipped = csvfiles.read_landed_csv(spark, folder, infer=True)
+    types = dict(rows.dtypes)
+    assert skipped == []
+    assert types["distance"] == "double" and types["count"] == "bigint" and types["note"] == "string"
+    assert types["departure"] == "string"
+    assert sorted(r.distance for r in rows.collect() if r.distance is not None) == [12.5, 1000.0]

@@ -88,12 +88,40 @@ def skipped_files(listing: DataFrame, facts: DataFrame) -> DataFrame:
     return joined.select("file_path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def read_landed_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """All rows of the readable CSV files below ``path`` as text columns named by header.
+def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cast text ``columns`` to BIGINT or DOUBLE when every non-NULL value fits.
+
+    One aggregation counts, per column, the values that do not cast; types are
+    chosen on the merged rows, so files with different headers cannot
+    disagree about a column's type.
+    """
+    misses = []
+    for i, c in enumerate(columns):
+        present = F.col(c).isNotNull()
+        misses.append(F.count_if(present & F.col(c).try_cast("bigint").isNull()).alias(f"_long{i}"))
+        misses.append(F.count_if(present & F.col(c).try_cast("double").isNull()).alias(f"_double{i}"))
+    counts = df.agg(*misses).first().asDict() if columns else {}
+    position = {c: i for i, c in enumerate(columns)}
+    out = []
+    for c in df.columns:
+        i = position.get(c)
+        if i is not None and counts[f"_long{i}"] == 0:
+            out.append(F.col(c).try_cast("bigint").alias(c))
+        elif i is not None and counts[f"_double{i}"] == 0:
+            out.append(F.col(c).try_cast("double").alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
+
+
+def read_landed_csv(spark: SparkSession, path: str, infer: bool = False) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """All rows of the readable CSV files below ``path`` as columns named by header.
 
     Returns the rows (with ``file_path``) and the skipped files with reasons.
     Header names are lower-cased, not trimmed; a file without a column gives
-    NULL there. Raises when no file has a ``departure`` column.
+    NULL there. Columns are text unless ``infer`` is set, which types the
+    columns other than the trip's time and station names (see ``infer_types``).
+    Raises when no file has a ``departure`` column.
     """
     listing = list_files(spark, path)
     facts = file_facts(spark, path).checkpoint()
@@ -113,6 +141,9 @@ def read_landed_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[tup
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part, allowMissingColumns=True)
+    if infer:
+        kept_text = {"file_path", "departure", "departure_name", "return_name"}
+        merged = infer_types(merged, [c for c in merged.columns if c not in kept_text])
     return merged, skipped
 
 
