@@ -38,8 +38,11 @@ def _write_first_versions(root: str, bucket: str) -> None:
         target = os.path.join(bucket, key)
         os.makedirs(os.path.dirname(target), exist_ok=True)
         with open(target, "w", encoding="utf-8") as f:
-            f.write("station_name,departure_count,return_count\n")
-            f.write("\n".join(",".join(_csv_field(v) for v in line) for line in lines))
+            # A count that is missing in every row is a column that the file lacks; columns come in another order.
+            names = ["station_name", "departure_count", "return_count"]
+            kept = [i for i in (2, 0, 1) if i == 0 or any(line[i] is not None for line in lines)]
+            f.write(",".join(names[i] for i in kept) + "\n")
+            f.write("\n".join(",".join(_csv_field(line[i]) for i in kept) for line in lines))
         os.utime(target, (arrived, arrived))
 
 

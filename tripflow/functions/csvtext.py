@@ -9,8 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# One field followed by its separator; the line gets a trailing comma first.
-FIELD_WITH_SEPARATOR = r'("(?:[^"]+|"")*"|[^,]*),'
+# One field followed by its separator; the line gets a trailing comma first. The
+# quantifiers never give back what they took, so long fields need no deep stack.
+FIELD_WITH_SEPARATOR = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One record and its line break; quoted fields may hold line breaks.
+RECORD = r'((?:[^"\r\n]++|"(?:[^"]++|"")*+")++)(?:\r\n|\n|\r|$)'
+
+
+def split_csv_records(text: Column) -> Column:
+    """Array of the records of a whole CSV text, blank lines left out."""
+    return F.regexp_extract_all(text, F.lit(RECORD), F.lit(1))
 
 
 def split_csv_line(line: str | Column, empty_as_null: bool = True) -> Column:

@@ -51,13 +51,16 @@ def blank_text(c: str | Column) -> Column:
     return t.isNull() | (t == "")
 
 
-def parse_timestamp(c: str | Column) -> Column:
+def parse_timestamp(c: str | Column, formats: tuple[str, ...] = ()) -> Column:
     """Text to TIMESTAMP_NTZ by the accepted layout; NULL when it does not fit.
 
-    The calendar check (``2019-06-31`` fails) comes from the strict cast.
+    The calendar check (``2019-06-31`` fails) comes from the strict cast. Text in
+    another layout is tried with each of ``formats`` in turn, which are Spark
+    datetime patterns such as ``dd/MM/yyyy HH:mm``.
     """
     t = trimmed(c)
-    return F.when(t.rlike(TIME_LAYOUT), _without_zone(t).try_cast("timestamp_ntz"))
+    iso = F.when(t.rlike(TIME_LAYOUT), _without_zone(t).try_cast("timestamp_ntz"))
+    return F.coalesce(iso, *(F.try_to_timestamp(t, F.lit(f)).cast("timestamp_ntz") for f in formats))
 
 
 def month_period(ts: str | Column) -> Column:

@@ -9,12 +9,14 @@ read back with an explicit schema.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tripflow.functions.keys import metrics_key, raw_key
 from tripflow.functions.times import month_of_valid_text, parse_timestamp
-from tripflow.operators import reports, stations, trips
+from tripflow.operators import fleet, reports, stations, trips
 from tripflow.session import apply_job_settings, work_dir
 from tripflow.sinks.files import (
     ensure_apart, read_by_month, read_single_csv, write_by_month, write_single_csv,
@@ -115,17 +117,17 @@ def rewrite_selected_months(spark: SparkSession, root: str, cutoff: str = "2020-
     The second write uses dynamic partition overwrite restricted to the
     chosen months, so every other month's files stay as first written.
     """
-    cols = ["src_file", "src_line", "departure", "departure_name", "return_name", "loaded_at"]
-    raw = _trips(spark, root, cols)
+    raw = _trips(spark, root)
     dst = work_dir(spark, "rewrite-months")
     split_by_month(raw.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")), dst)
     # A chosen month with rows from the first pass has valid trips in the full
     # table too, so the dynamic overwrite replaces every such month.
-    late = trips.valid_trips(raw).where(F.col(trips.PERIOD).isin(list(periods)))
+    # Departure text holds its month, so that cheap test picks rows before the parse.
+    likely = reduce(or_, (F.col(trips.DEPARTURE).contains(p) for p in periods))
+    late = trips.valid_trips(raw.where(likely)).where(F.col(trips.PERIOD).isin(list(periods)))
     write_by_month(late, dst)
-    schema = ("src_file STRING, src_line BIGINT, departure TIMESTAMP_NTZ, departure_name STRING, "
-              "return_name STRING, loaded_at TIMESTAMP_NTZ, period STRING")
-    return read_by_month(spark, dst, schema)
+    return read_by_month(spark, dst, SPLIT_SCHEMA).select(
+        "src_file", "src_line", "departure", "departure_name", "return_name", "loaded_at", "period")
 
 
 # --- station counts ---------------------------------------------------------
@@ -162,9 +164,10 @@ def republish_metrics(spark: SparkSession, dataset: str, dst: str, periods: list
 
 def station_metrics_for_periods(spark: SparkSession, root: str,
                                 periods: tuple[str, ...] = ("2019-09", "2019-10")) -> DataFrame:
-    """Split the trips by month, then recompute and republish the metrics of ``periods`` only."""
+    """Split the trips of ``periods`` by month, then compute and publish the metrics of each."""
     base = work_dir(spark, "metrics-for-periods")
-    split_by_month(_trips(spark, root), f"{base}/monthly")
+    likely = reduce(or_, (F.col(trips.DEPARTURE).contains(p) for p in periods))
+    split_by_month(_trips(spark, root).where(likely), f"{base}/monthly")
     return republish_metrics(spark, f"{base}/monthly", f"{base}/metrics", list(periods))
 
 
@@ -271,6 +274,14 @@ def dedup_trips(spark: SparkSession, root: str) -> DataFrame:
     return reports.dedup_trips(_trips(spark, root))
 
 
+def bikes_in_use_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.bikes_in_use(dedup_trips(spark, root))
+
+
+def station_dock_needs(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.dock_needs(dedup_trips(spark, root))
+
+
 def station_directory(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_directory(_trips(spark, root))
 

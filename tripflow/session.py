@@ -29,6 +29,8 @@ SCALE_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Checkpoints that nothing refers to any more are removed, as long streams make many.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (running counts, open windows) lives in RocksDB off the JVM
     # heap, with changelog checkpoints so each batch commits only what changed.
     "spark.sql.streaming.stateStore.providerClass":

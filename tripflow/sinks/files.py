@@ -11,6 +11,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tripflow.session import work_dir
+
 # CSV dialect used at the edges: quote with ", escape quotes by doubling, keep
 # leading and trailing spaces, and read only an unquoted empty field as NULL.
 CSV_OPTIONS = {
@@ -44,15 +46,14 @@ def ensure_apart(df: DataFrame, dst: str) -> None:
 
 
 def write_by_month(df: DataFrame, dst: str, fmt: str = "parquet", partition_col: str = "period",
-                   one_file_per_month: bool = False, rebalance: bool = False) -> None:
+                   one_file_per_month: bool = False, rebalance: bool = True) -> None:
     """Write ``df`` partitioned by month, replacing only the months present.
 
-    By default each task writes the months of its own input, with no
-    shuffle: trip exports arrive month by month, so a task holds one or two
-    months and writes that many files, and a busy month is spread over as many
-    tasks as its input. ``rebalance`` shuffles rows by month first (balanced
-    files for input in no particular order); ``one_file_per_month`` suits
-    small outputs such as metrics.
+    Rows are shuffled by month first: small months share a task, and a busy
+    month is split over several, so the number of files follows the amount of
+    data. Turn ``rebalance`` off for input that is already ordered by month,
+    whose tasks hold one or two months each. ``one_file_per_month`` suits small
+    outputs such as metrics.
     """
     spark = df.sparkSession
     _dynamic(spark)
@@ -69,6 +70,17 @@ def write_by_month(df: DataFrame, dst: str, fmt: str = "parquet", partition_col:
         writer.format(fmt).save(dst)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written below the session's shared folder and read again.
+
+    What follows starts from files: a result used twice is computed once, a lost
+    executor costs nothing before it, and a job may overwrite folders it has read.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_by_month(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
                   periods: list[str] | None = None) -> DataFrame:
     """Read a month-partitioned dataset with an explicit schema; optional month pruning."""

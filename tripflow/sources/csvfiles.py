@@ -16,7 +16,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from tripflow.functions.csvtext import split_csv_line
+from tripflow.functions.csvtext import split_csv_line, split_csv_records
 from tripflow.sinks.files import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -152,7 +152,7 @@ def _read_group(spark: SparkSession, files: list[str], encoding: str, header: li
     positional = [f"_c{i}" for i in range(len(header))]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in positional + [SPARE]])
     rows = (spark.read.schema(schema).options(**CSV_OPTIONS).option("encoding", encoding)
-            .option("mode", "PERMISSIVE").csv(files))
+            .option("mode", "PERMISSIVE").option("multiLine", "true").csv(files))
     named, seen = [], set()
     for c, name in zip(positional, header):
         if name and name not in seen:
@@ -161,28 +161,77 @@ def _read_group(spark: SparkSession, files: list[str], encoding: str, header: li
     return rows.select(plain_path(F.col("_metadata.file_path")).alias("file_path"), *named)
 
 
-# Columns of a station-metrics CSV file, in the order the metrics writer uses.
-METRICS_CSV_SCHEMA = "station_name STRING, departure_count STRING, return_count STRING"
+METRICS_COLUMNS = ["station_name", "departure_count", "return_count"]
 
 
-def read_metrics_csv(spark: SparkSession, bucket_root: str, prefix: str = "metrics/") -> DataFrame:
-    """Metrics CSV files below ``bucket_root``/``prefix`` as rows of file versions.
+def metrics_file_rows(files: DataFrame) -> DataFrame:
+    """Rows of whole station-metrics CSV files: file_key, arrived_at, line_no, METRICS_COLUMNS, file_problem.
 
-    Rows carry ``file_key`` (the path below the bucket root), ``arrived_at``
-    (the file's modification time), ``line_no`` (position in the file, from 2;
-    files are small and read whole, in order) and the three columns as text,
-    the shape the metrics loader takes.
+    ``files`` has file_key, arrived_at and content (bytes). Such files hold one row per
+    station, so each is split where it is read. Columns bind by header name, in any order;
+    other columns are ignored, and a column that the header lacks is NULL. An empty count
+    stays empty text, since the file does have the column. An empty file, one that isn't
+    UTF-8 and one with a record wider than its header give a single row that says so in
+    ``file_problem``; it is NULL in all others. Hidden and temporary objects are left out.
     """
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(bucket_root)
+    text = F.col("content").cast("string")
+    valid = F.is_valid_utf8(text)
+    records = F.transform(split_csv_records(F.regexp_replace(F.when(valid, text), "^\ufeff", "")),
+                          lambda r: split_csv_line(r, empty_as_null=False))
+    staged = (files.where(F.col("file_key").endswith(".csv") & ~F.col("file_key").rlike(r"(^|/)[_.]"))
+              .select("file_key", "arrived_at", valid.alias("_valid"), records.alias("_records"))
+              .withColumn("_header", F.get("_records", F.lit(0))))
+    problem = (F.when(~F.col("_valid"), F.lit("not_utf8")).when(F.col("_header").isNull(), F.lit("empty"))
+               .when(F.exists("_records", lambda r: F.size(r) > F.size("_header")), F.lit("too_many_fields")))
+    rows = staged.withColumn("file_problem", problem).select(
+        "file_key", "arrived_at", "_header", "file_problem",
+        F.posexplode(F.when(F.col("file_problem").isNull(), F.col("_records")).otherwise(F.array(F.array(F.lit("")))))
+        .alias("_at", "_fields"))
+    rows = rows.where((F.col("_at") > 0) | F.col("file_problem").isNotNull())
+
+    def named(name: str) -> Column:
+        place = F.array_position("_header", F.lit(name))
+        # A record that ends early has an empty value there.
+        field = F.coalesce(F.get("_fields", (place - 1).cast("int")), F.lit(""))
+        value = F.when(F.col("file_problem").isNull() & (place > 0), field)
+        return value.alias(name)
+
+    return rows.select("file_key", "arrived_at", (F.col("_at") + 1).cast("bigint").alias("line_no"),
+                       *map(named, METRICS_COLUMNS), "file_problem")
+
+
+def bucket_objects(rows: DataFrame, bucket_root: str) -> DataFrame:
+    """Rows of Spark's binaryFile source as objects of a bucket: file_key, arrived_at, content."""
+    spark = rows.sparkSession
+    hroot = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(bucket_root)
     qualified = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hroot).toString()
-    root = qualified.rstrip("/") + "/"
-    rows = (spark.read.schema(METRICS_CSV_SCHEMA).options(**CSV_OPTIONS)
-            .option("pathGlobFilter", CSV_GLOB).option("recursiveFileLookup", "true").csv(root + prefix))
-    return rows.select(F.substring(plain_path(F.col("_metadata.file_path")), len(root) + 1, 1 << 20).alias("file_key"),
-                       (F.monotonically_increasing_id() + 2).alias("line_no"),
-                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-                       "station_name", "departure_count", "return_count")
+    start = len(qualified.rstrip("/")) + 2
+    return rows.select(F.substr(plain_path(F.col("path")), F.lit(start)).alias("file_key"),
+                       F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"), "content")
+
+
+def read_metrics_csv(spark: SparkSession, bucket_root: str, prefix: str = "metrics/") -> DataFrame:
+    """Metrics CSV files below ``bucket_root``/``prefix`` as rows of file versions (see metrics_file_rows).
+
+    ``file_key`` is the path below the bucket root, ``arrived_at`` the file's modification time.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", CSV_GLOB)
+             .option("recursiveFileLookup", "true").load(f"{bucket_root.rstrip('/')}/{prefix}"))
+    return metrics_file_rows(bucket_objects(files, bucket_root))
+
+
+# Flat files of an earlier split, named by their month.
+MONTH_FILE = r"(?:^|/)(\d{4}-(?:0[1-9]|1[0-2]))\.csv$"
+
+
+def read_month_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Flat ``YYYY-MM.csv`` trip files below ``path``, with ``period`` taken from the file name.
+
+    Other files are left out. Also returns the files that can't be read, as read_landed_csv does.
+    """
+    rows, skipped = read_landed_csv(spark, path)
+    period = F.regexp_extract("file_path", MONTH_FILE, 1)
+    return rows.withColumn("period", period).where(F.col("period") != ""), skipped
 
 
 def read_day_figures_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -38,7 +38,9 @@ def decoded_notices(notices: DataFrame, first_only: bool = False) -> DataFrame:
     body = F.col("body")
     has_body = body.isNotNull() & (body != "")
     outer = F.try_parse_json(body)
-    message = F.try_variant_get(outer, "$.Message", "string")
+    # Only a text field wraps an event list; a number or an object is no envelope.
+    inner = F.try_variant_get(outer, "$.Message", "variant")
+    message = F.when(F.schema_of_variant(inner) == "STRING", F.try_variant_get(outer, "$.Message", "string"))
     doc = F.when(message.isNotNull(), F.try_parse_json(message)).otherwise(outer)
     staged = notices.select("message_id", "received_at", "record", has_body.alias("_has_body"),
                             message.alias("_message"), outer.alias("_outer"), doc.alias("_doc"))
@@ -64,8 +66,10 @@ def decoded_notices(notices: DataFrame, first_only: bool = False) -> DataFrame:
     rows = staged.select("message_id", "received_at", F.explode(outcomes).alias("_o")).select(
         "message_id", "received_at", "_o.event_index", "_o.bucket", "_o.raw_key", "_o.outcome")
     lacking = (F.col("outcome") == "event") & (F.col("bucket").isNull() | F.col("raw_key").isNull())
-    outcome = F.when(lacking, F.lit("no_event")).otherwise(F.col("outcome"))
     decoded_key = F.try_url_decode("raw_key")
+    outcome = (F.when(lacking, F.lit("no_event"))
+               .when((F.col("outcome") == "event") & decoded_key.isNull(), F.lit("bad_key"))
+               .otherwise(F.col("outcome")))
     in_scope = (outcome != "event") | F.coalesce(decoded_key.startswith(METRICS_PREFIX), F.lit(False))
     return (rows.where(in_scope)
             .select("message_id", "received_at", "event_index", "bucket", decoded_key.alias("object_key"),
