@@ -1,22 +1,8 @@
-"""Intermediate tables and byte streams in the folder that all executors share."""
+"""Byte streams to and from the file systems that tasks share."""
 
 from __future__ import annotations
 
 from pyarrow import NativeFile, fs
-from pyspark.sql import DataFrame
-
-from tripflow.session import work_dir
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, written to the shared folder and read again.
-
-    What follows starts from files, so a lost executor costs no recomputation of what
-    came before, and a result used twice is computed once.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
