@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tripflow.llm.storage import open_input, written
+from tripflow.llm.storage import open_input
+from tripflow.sinks.files import written
 
 BLOCK_TOKENS = 1 << 22
 

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.storage import open_input, open_output, written
+from tripflow.llm.storage import open_input, open_output
 from tripflow.session import work_dir
+from tripflow.sinks.files import written
 from tripflow.sources.tables import read_table
 
 CHUNK_BYTES = 1 << 20
