@@ -15,8 +15,8 @@ from tests.conftest import data_root
 from tripflow.functions.counts import parse_count
 from tripflow.functions.csvtext import split_csv_line
 from tripflow.functions.times import parse_timestamp
-from tripflow.operators import fleet, stats
-from tripflow.plans import stream_jobs, trip_jobs
+from tripflow.operators import fleet, stations, stats, trips
+from tripflow.plans import stream_jobs, trip_jobs, workbook_jobs
 from tripflow.sinks.files import read_by_month, write_by_month, written
 from tripflow.sources.csvfiles import metrics_file_rows, read_month_files
 from tripflow.sources.notices import decoded_notices
@@ -178,11 +178,11 @@ def test_flat_month_files(spark, tmp_path):
 
 def test_bikes_and_docks(spark):
     """Made-up trips: one over midnight, one that ends as another begins, and broken ones."""
-    trips = [("2020-05-01 08:00", "2020-05-01 09:00", 1, 2), ("2020-05-01 09:00", "2020-05-01 09:30", 2, 1),
+    rows = [("2020-05-01 08:00", "2020-05-01 09:00", 1, 2), ("2020-05-01 09:00", "2020-05-01 09:30", 2, 1),
              ("2020-05-01 23:00", "2020-05-02 01:00", 1, 1), ("2020-05-01 09:10", "2020-05-01 09:20", None, 2),
              ("2020-05-03 10:00", "2020-05-03 10:00", 3, 3), ("x", "2020-05-03 11:00", 3, 2),
              ("2020-05-04 10:00", "2020-05-05 00:00", 4, None)]
-    df = spark.createDataFrame(trips, "departure string, return_time string, departure_id bigint, return_id bigint")
+    df = spark.createDataFrame(rows, "departure string, return_time string, departure_id bigint, return_id bigint")
     day = dt.date(2020, 5, 1).replace
     assert sorted(map(tuple, fleet.bikes_in_use(df).collect())) == [
         (day(day=1), 2, dt.datetime(2020, 5, 1, 9, 10), pytest.approx(1 + 0.5 + 1 + 1 / 6)),
@@ -190,3 +190,17 @@ def test_bikes_and_docks(spark):
     assert sorted(map(tuple, fleet.dock_needs(df).collect())) == [
         (1, day(day=1), 1, 0, -1), (1, day(day=2), 0, 1, 1), (2, day(day=1), 0, 1, 1), (2, day(day=3), 0, 1, 1),
         (3, day(day=3), 0, 0, 0), (4, day(day=4), 1, 0, -1)]
+
+
+def test_workbook_sheets_come_in_order_of_day(spark):
+    for sheet in (workbook_jobs.distance_by_day_of_month, workbook_jobs.temperature_speed_by_day_of_month):
+        days = [row[0] for row in sheet(spark, data_root("sf0.01")).collect()]
+        assert len(days) > 20 and days == sorted(days)
+
+
+def test_station_metrics_equal_the_join_of_two_counts(spark):
+    columns = ["period", "station_name", "departure_count", "return_count"]
+    valid = trips.valid_trips(read_table(spark, data_root("odd"), "bike_trips", trip_jobs.NAME_COLUMNS))
+    one_pass, joined = (f(valid).select(columns).collect() for f in (
+        stations.station_metrics, stations.station_metrics_join_form))
+    assert one_pass and sorted(map(str, one_pass)) == sorted(map(str, joined))
