@@ -55,12 +55,12 @@ def test_folder_reader_matches_lines_table(spark, scale):
     assert key(got) == key(want)
 
 
-def test_split_landed_folder_reports_counts(spark):
+def test_split_folder_reports_counts(spark):
     root = data_root("sf0.01")
     folder = tempfile.mkdtemp(prefix="landed-files-")
     _write_files(root, folder)
     dst = tempfile.mkdtemp(prefix="landed-monthly-")
-    report = landing_jobs.split_landed_folder(spark, folder, dst)
+    report = landing_jobs.split_folder(spark, folder, dst)
     written = spark.read.parquet(dst)
     assert report["rows_kept"] == written.count()
     assert report["rows_loaded"] == report["rows_kept"] + report["rows_dropped"]

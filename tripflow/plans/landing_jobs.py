@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from tripflow.functions.times import parse_timestamp
+from tripflow.operators import stations, stats
+from tripflow.plans.stats_jobs import export_stats
+from tripflow.plans.trip_jobs import split_by_month, write_metrics_csv
 from tripflow.session import apply_job_settings, work_dir
-from tripflow.sinks.files import read_by_month, write_by_month
+from tripflow.sinks.files import ensure_apart, read_by_month, write_by_month, written
 from tripflow.sources import landing
+from tripflow.sources.csvfiles import read_landed_csv
 from tripflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 MERGED_SCHEMA = ("file_path STRING, line_no BIGINT, departure TIMESTAMP_NTZ, departure_name STRING, "
                  "return_name STRING, period STRING")
+# Departure times as spreadsheets save them.
+SPREADSHEET_TIMES = ("dd/MM/yyyy HH:mm", "dd.MM.yyyy HH:mm:ss")
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -52,32 +59,32 @@ def landed_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return landing.landed_file_audit(_lines(spark, root), readable)
 
 
-def split_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame, dst: str) -> list[tuple[str, str]]:
+def split_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame, dst: str,
+                       formats: tuple[str, ...] = ()) -> dict[str, object]:
     """Merge landed files by header name, drop rows without a valid departure, write by month.
 
-    Every header column is written (one column per distinct name); only the
-    months present in this run are replaced. Returns the skipped files with
-    their reasons, which are also logged. The per-file facts (one row per file)
-    are computed once, checkpointed and gathered with the file list, so the
-    departure check, the skip list and the column names need no further jobs;
-    the lines are then read once to bind and write.
+    Every header column is written (one column per distinct name); only the months present
+    in this run are replaced. Departures may also have one of ``formats``. Returns rows
+    loaded, dropped and kept, and the skipped files with their reasons, which are also
+    logged. Stops if there is no CSV file or no readable one has a ``departure`` column.
     """
     facts = landing.file_facts(files, lines).checkpoint()
-    summary = facts.select("file_path", "header_columns", "widest", "field_count", "has_departure").collect()
-    listed = [r.file_path for r in landing.csv_files(files).select("file_path").collect()]
-    if not any(r.has_departure for r in summary):
-        raise ValueError("no landed file has a 'departure' column")
-    with_lines = {r.file_path: r for r in summary}
-    skipped = [(p, "empty") for p in listed if p not in with_lines]
-    skipped += [(r.file_path, "too_many_fields") for r in summary if r.widest is not None and r.widest > r.field_count]
+    readable = landing.readable_facts(facts)
+    skipped = [(r.file_path, r.reason) for r in landing.unreadable_files(files, facts).collect()]
     for path, reason in skipped:
         log.warning("skipping landed file %s: %s", path, reason)
-    too_wide = {p for p, reason in skipped if reason == "too_many_fields"}
-    names = sorted({n for r in summary if r.file_path not in too_wide for n in r.header_columns
-                    if n and n not in landing.NAMED_COLUMNS})
-    merged = landing.expand_extra(landing.merged_trips(lines, landing.readable_facts(facts)), names)
-    write_by_month(merged, dst)
-    return skipped
+    names = landing.header_names(readable)
+    if not names and landing.csv_paths(files).isEmpty():
+        raise ValueError("there is no CSV file to read")
+    if "departure" not in names:
+        raise ValueError("no landed file has a 'departure' column")
+    seen = Observation("landed_rows")
+    merged = landing.merged_trips(lines, readable, formats, seen)
+    write_by_month(landing.expand_extra(merged, names), dst)
+    counts = {name: int(n) for name, n in seen.get.items()}
+    counts["rows_kept"] = counts["rows_loaded"] - counts["rows_dropped"]
+    log.info("landed files into %s: %s", dst, counts)
+    return {**counts, "skipped": skipped}
 
 
 def split_landed_files_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -87,18 +94,91 @@ def split_landed_files_by_month(spark: SparkSession, root: str) -> DataFrame:
         "file_path", "line_no", "departure", "departure_name", "return_name", "period")
 
 
-def split_landed_folder(spark: SparkSession, src: str, dst: str) -> dict[str, object]:
-    """Read the CSV files below ``src`` (headers bound by name, encodings detected per file),
-    drop rows without a valid departure and write by month to ``dst``.
+def split_whole_files(spark: SparkSession, files: DataFrame, dst: str,
+                      formats: tuple[str, ...] = ()) -> dict[str, object]:
+    """The same for whole files (file_path, content), whose quoted fields may hold line breaks."""
+    ensure_apart(files, dst)
+    return split_landed_files(spark, files, written(landing.file_records(files), "records"), dst, formats)
+
+
+def _folder(spark: SparkSession, root: str) -> DataFrame:
+    apply_job_settings(spark)
+    return read_table(spark, root, "landing_objects", ["file_path", "content"])
+
+
+def split_landed_folder(spark: SparkSession, root: str, formats: tuple[str, ...] = SPREADSHEET_TIMES) -> DataFrame:
+    """Trips of a landing folder's files, by month."""
+    dst = work_dir(spark, "folder-monthly")
+    split_whole_files(spark, _folder(spark, root), dst, formats)
+    return read_by_month(spark, dst, MERGED_SCHEMA).select(
+        "file_path", "departure", "departure_name", "return_name", "period")
+
+
+def load_trip_files(spark: SparkSession, files: DataFrame, table: str, dst: str,
+                    formats: tuple[str, ...] = ()) -> dict[str, object]:
+    """From whole trip files to the keyed station table at ``table`` and its BI export.
 
-    Returns rows loaded, dropped and kept, and the skipped files with reasons.
+    Below ``dst`` go the trips by month (``trips``), a CSV of station counts for each month
+    (``metrics``) and the export of all named items (``export``). Loading the same files
+    again leaves the same table. Returns what split_landed_files reports.
     """
-    from tripflow.plans.trip_jobs import split_by_month
-    from tripflow.sources.csvfiles import read_landed_csv
+    report = split_whole_files(spark, files, f"{dst}/trips", formats)
+    counts = written(stations.station_metrics(read_by_month(spark, f"{dst}/trips", MERGED_SCHEMA)), "station-counts")
+    write_metrics_csv(counts.select("station_name", "departure_count", "return_count", "period"), f"{dst}/metrics")
+    stats.upsert(spark, table, stats.with_new_order(stats.metrics_to_items(counts)))
+    export_stats(spark, stats.read_table_at(spark, table), f"{dst}/export")
+    return report
+
 
+def landing_folder_to_station_table(spark: SparkSession, root: str,
+                                    formats: tuple[str, ...] = SPREADSHEET_TIMES) -> DataFrame:
+    """The keyed station table after a landing folder's trips were counted into it."""
+    files, base = _folder(spark, root), work_dir(spark, "folder-to-stats")
+    stats.initialise(read_table(spark, root, "station_stats", stats.STATS_COLUMNS), f"{base}/table")
+    load_trip_files(spark, files, f"{base}/table", base, formats)
+    return stats.read_table_at(spark, f"{base}/table")
+
+
+def import_month_files(spark: SparkSession, files: DataFrame, dst: str) -> list[str]:
+    """Brings flat ``YYYY-MM.csv`` files (file_path, content) into the monthly dataset at ``dst``.
+
+    The file name gives the period, whatever the departures say; a departure that can't be
+    read is NULL and its row stays. All columns are written, and only the months of these
+    files are replaced. Returns the files left out because of their names, which are logged.
+    """
+    ensure_apart(files, dst)
+    named = F.col("file_path").rlike(landing.MONTH_FILE)
+    left_out = [r.file_path for r in files.where(~named).select("file_path").collect()]
+    for path in left_out:
+        log.warning("not a monthly trip file: %s", path)
+    months = files.where(named)
+    lines = written(landing.file_records(months), "records")
+    facts = landing.file_facts(months, lines).checkpoint()
+    rows = landing.bound_rows(lines, facts).select(
+        "*", F.regexp_extract("file_path", landing.MONTH_FILE, 1).alias("period")).withColumn(
+        "departure", parse_timestamp("departure"))
+    write_by_month(landing.expand_extra(rows, landing.header_names(facts)), dst)
+    return left_out
+
+
+def import_monthly_files(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly dataset made of an earlier split's files."""
+    apply_job_settings(spark)
+    dst = work_dir(spark, "imported-monthly")
+    import_month_files(spark, read_table(spark, root, "month_objects", ["file_path", "content"]), dst)
+    return read_by_month(spark, dst, MERGED_SCHEMA).select(
+        "file_path", "period", "departure", "departure_name", "return_name")
+
+
+def split_folder(spark: SparkSession, src: str, dst: str) -> dict[str, object]:
+    """Read the CSV files below the folder ``src`` (headers bound by name, encodings detected
+    per file), drop rows without a valid departure and write by month to ``dst``.
+
+    Files are streamed, so they may be larger than memory. Returns rows loaded, dropped and
+    kept, and the skipped files with reasons.
+    """
     rows, skipped = read_landed_csv(spark, src)
-    counts = split_by_month(rows, dst)
-    return {**counts, "skipped": skipped}
+    return {**split_by_month(rows, dst), "skipped": skipped}
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

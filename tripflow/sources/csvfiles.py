@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from tripflow.functions.csvtext import split_csv_line, split_csv_records
 from tripflow.sinks.files import CSV_OPTIONS
+from tripflow.sources.landing import MONTH_FILE
 
 log = logging.getLogger(__name__)
 
@@ -206,7 +207,7 @@ def bucket_objects(rows: DataFrame, bucket_root: str) -> DataFrame:
     hroot = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(bucket_root)
     qualified = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hroot).toString()
     start = len(qualified.rstrip("/")) + 2
-    return rows.select(F.substr(plain_path(F.col("path")), F.lit(start)).alias("file_key"),
+    return rows.select(F.substr(F.col("path"), F.lit(start)).alias("file_key"),
                        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"), "content")
 
 
@@ -220,10 +221,6 @@ def read_metrics_csv(spark: SparkSession, bucket_root: str, prefix: str = "metri
     return metrics_file_rows(bucket_objects(files, bucket_root))
 
 
-# Flat files of an earlier split, named by their month.
-MONTH_FILE = r"(?:^|/)(\d{4}-(?:0[1-9]|1[0-2]))\.csv$"
-
-
 def read_month_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Flat ``YYYY-MM.csv`` trip files below ``path``, with ``period`` taken from the file name.
 

@@ -1,4 +1,4 @@
-"""Landed trip CSV files, given as a listing and a table of raw lines.
+"""Landed trip CSV files, given as a listing and a table of raw lines, or whole.
 
 Files arrive with their own headers (any case, any column order, columns
 missing or extra) and encodings (UTF-8, UTF-8 with a byte order mark, or
@@ -12,9 +12,9 @@ size is measured, so it is a broadcast when the file list is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 
-from tripflow.functions.csvtext import split_csv_line
+from tripflow.functions.csvtext import split_csv_line, split_csv_records
 from tripflow.functions.times import month_period, parse_timestamp
 
 CSV_SUFFIX = ".csv"
@@ -23,6 +23,8 @@ LATIN1 = "ISO-8859-1"
 BYTE_ORDER_MARK = "\ufeff"
 # Trip columns bound by name from each file's header.
 NAMED_COLUMNS = ["departure", "departure_name", "return_name"]
+# Flat files of an earlier split, named by their month.
+MONTH_FILE = r"(?:^|/)(\d{4}-(?:0[1-9]|1[0-2]))\.csv$"
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -31,6 +33,24 @@ def csv_files(files: DataFrame) -> DataFrame:
             .select("file_path", "size_bytes", "modified_at"))
 
 
+def csv_paths(files: DataFrame) -> DataFrame:
+    return files.where(F.col("file_path").endswith(CSV_SUFFIX)).select("file_path")
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """The CSV records of whole files (file_path, content) as lines: file_path, line_no, raw.
+
+    A record ends at a line break outside quotes; blank lines are left out. Quotes and line
+    breaks are the same single bytes in UTF-8 and Latin-1, so records are cut before a
+    file's encoding is known. Each file is cut by one task, which must hold it.
+    """
+    records = split_csv_records(F.decode("content", LATIN1))
+    cut = files.where(F.col("file_path").endswith(CSV_SUFFIX)).select(
+        "file_path", F.posexplode(records).alias("_at", "_record"))
+    return cut.select("file_path", (F.col("_at") + 1).cast("bigint").alias("line_no"),
+                      F.encode("_record", LATIN1).alias("raw"))
+
+
 def earliest_file(files: DataFrame) -> DataFrame:
     """The CSV input with the smallest path in byte order (a top-1, not a full sort)."""
     return csv_files(files).orderBy("file_path").limit(1).select("file_path", "size_bytes")
@@ -38,7 +58,7 @@ def earliest_file(files: DataFrame) -> DataFrame:
 
 def listed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of listed CSV files."""
-    return lines.join(csv_files(files).select("file_path"), "file_path", "left_semi")
+    return lines.join(csv_paths(files), "file_path", "left_semi")
 
 
 def _decode(raw: Column, utf8: Column) -> Column:
@@ -80,8 +100,7 @@ def _too_wide() -> Column:
 def unreadable_files(files: DataFrame, facts: DataFrame) -> DataFrame:
     """Listed CSV files to skip: ``empty`` (no lines) or ``too_many_fields`` (a data line
     holds more fields than the header)."""
-    listed = csv_files(files).select("file_path")
-    checked = listed.join(facts.select("file_path", "widest", "field_count"), "file_path", "left")
+    checked = csv_paths(files).join(facts.select("file_path", "widest", "field_count"), "file_path", "left")
     reason = (F.when(F.col("field_count").isNull(), F.lit("empty"))
               .when(_too_wide(), F.lit("too_many_fields")))
     return checked.select("file_path", reason.alias("reason")).where(F.col("reason").isNotNull())
@@ -113,15 +132,23 @@ def bound_rows(lines: DataFrame, readable: DataFrame) -> DataFrame:
     return data.select("file_path", "line_no", *[field(c).alias(c) for c in NAMED_COLUMNS], pairs.alias("extra"))
 
 
-def require_departure(facts: DataFrame) -> None:
-    """Stop when no file has a ``departure`` column."""
-    if facts.where(F.col("has_departure")).isEmpty():
-        raise ValueError("no landed file has a 'departure' column")
+def header_names(facts: DataFrame) -> list[str]:
+    """Distinct header names of the files, without blank ones."""
+    names = facts.select(F.explode("header_columns").alias("name")).distinct()
+    return sorted(r.name for r in names.where(F.col("name") != "").collect())
 
 
-def merged_trips(lines: DataFrame, readable: DataFrame) -> DataFrame:
-    """Rows of readable files with a valid departure, parsed, with ``period``."""
-    rows = bound_rows(lines, readable).withColumn("departure", parse_timestamp("departure"))
+def merged_trips(lines: DataFrame, readable: DataFrame, formats: tuple[str, ...] = (),
+                 counts: Observation | None = None) -> DataFrame:
+    """Rows of readable files with a valid departure, parsed, with ``period``.
+
+    ``formats`` are further layouts of departure times (see parse_timestamp). ``counts``
+    receives rows_loaded and rows_dropped once the result is written.
+    """
+    rows = bound_rows(lines, readable).withColumn("departure", parse_timestamp("departure", formats))
+    if counts:
+        rows = rows.observe(counts, F.count("*").alias("rows_loaded"),
+                            F.count_if(F.col("departure").isNull()).alias("rows_dropped"))
     return rows.where(F.col("departure").isNotNull()).withColumn("period", month_period("departure"))
 
 
