@@ -10,7 +10,7 @@ import xxhash
 
 from tripflow.llm.components import connected_components
 from tripflow.llm.exactdedup import equal_texts, without_copies
-from tripflow.llm.simhash import near_copies, simhash, without_near_copies
+from tripflow.llm.simhash import block_count, near_copies, near_fingerprints, simhash, without_near_copies
 
 # Made-up texts: odd ones, copies that differ in case, and letters beyond ASCII.
 TEXTS = [None, "", "Abc d", "aBC D", "abc  d", "É", "é", "x" * 300_000, "X" * 300_000, "a\nb", "a b", " "]
@@ -86,6 +86,21 @@ def test_near_copies_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_any_number_of_blocks_finds_the_same_pairs(spark):
+    rng = random.Random(6)
+    prints = {rng.getrandbits(63) for _ in range(60)}
+    for value in list(prints):
+        for bits in range(1, 6):
+            prints.add(value ^ sum(1 << b for b in rng.sample(range(63), bits)))
+    prints = sorted(prints)
+    table = spark.createDataFrame(list(enumerate(prints)), "node long, fingerprint long")
+    expected = {(i, j) for j, b in enumerate(prints) for i, a in enumerate(prints[:j]) if (a ^ b).bit_count() <= 3}
+    for blocks in (5, 6, 8):
+        assert {tuple(r) for r in near_fingerprints(table, 3, blocks).collect()} == expected
+    assert [block_count(n) for n in (0, 10**6, 10**9, 10**11)] == sorted(block_count(n) for n in (0, 10**6, 10**9, 10**11))
+    assert block_count(10**6) == 5 < block_count(10**11)
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(300).selectExpr("id + 1 as x", "id as y")
     apart = spark.createDataFrame([(1000, 1001), (1001, 1000), (1001, 1001)], "x long, y long")

@@ -78,6 +78,15 @@ def test_mixed_texts_have_the_planned_words(spark):
     assert words == planned
 
 
+def test_rows_without_or_with_repeated_ids_are_mixed(spark):
+    """Made-up rows of one source, all of which the mix takes once, under columns that clash."""
+    rows = [(None, "a b " * 8, "s", 1, 2), (None, "c " * 32, "s", 3, 4), (5, "d " * 16, "s", 5, 6), (5, "e " * 48, "s", 7, 8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, taken int, `repeat` int")
+    mixed = mixed_documents(table).collect()
+    assert sorted((r.text.split()[0], r.mixed_words, r.taken, r.repeat) for r in mixed) == [
+        ("a", 16, 1, 1), ("c", 32, 3, 1), ("d", 16, 5, 1), ("e", 48, 7, 1)]
+
+
 def test_no_rows(spark):
     none = documents(spark).limit(0)
     assert plan_mix(none).count() == mixed_documents(none).count() == 0

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tripflow.llm import langid, toxicity
-from tripflow.llm.decontaminate import benchmark_passages, is_contaminated, without_benchmark_text
+from tripflow.llm.decontaminate import Matcher, benchmark_passages, is_contaminated, without_benchmark_text
 from tripflow.llm.maintext import Blocks, main_text
 from tripflow.llm.preferences import format_preferences
 
@@ -144,6 +144,20 @@ def test_benchmark_passages(spark):
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {r.doc_id for r in rows if not r.bad}
 
 
+def test_windows_of_any_length():
+    rng = random.Random(7)
+    for _ in range(600):
+        size, letters = rng.choice([1, 2, 3, 5, 8, 13]), "abc"[:rng.randrange(1, 4)]
+        items = [(str(i), " ".join(rng.choices(letters, k=rng.randrange(30)))) for i in range(rng.randrange(6))]
+        text = " ".join(rng.choices(letters + "z", k=rng.randrange(60)))
+        assert Matcher(items, size).find(text)[:3] == plain_hits(text, items, size)
+
+
+def test_too_large_a_benchmark_is_an_error(spark):
+    with pytest.raises(ValueError, match="limit of 3"):
+        benchmark_passages("text", spark.createDataFrame([(1, "four")], "item_id int, text string"), max_benchmark_bytes=3)
+
+
 def test_preferences_share_a_prompt(spark):
     turns = "array<struct<role: string, text: string>>"
     # Made-up conversations: usual, missing, equal, one within the other, and null fields.

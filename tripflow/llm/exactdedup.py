@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.columns import all_columns
 from tripflow.sources.tables import read_table
 
 
@@ -51,7 +52,7 @@ def equal_texts(documents: DataFrame, keep: str = "smallest") -> DataFrame:
 def without_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     """The documents that stay, with all their columns."""
     dropped = equal_texts(documents, keep).filter(~F.col("kept")).select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(dropped, "doc_id", "left_anti").select(*all_columns(documents))
 
 
 def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:

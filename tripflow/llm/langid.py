@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.columns import free_name
 from tripflow.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -195,7 +196,7 @@ def language(text: str, learned: dict[str, tuple[np.ndarray, np.ndarray]], spark
 
 def in_known_language(documents: DataFrame) -> DataFrame:
     """The documents that are accepted as one of the languages labelled among them."""
-    name = "_".join(["language", *documents.columns])
+    name = free_name(documents, "language")
     judged = documents.withColumn(name, language("text", train(documents), documents.sparkSession))
     return judged.filter(F.col(name)["accepted"]).drop(name)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.columns import all_columns
 from tripflow.llm.components import connected_components
 from tripflow.sinks.files import written
 from tripflow.sources.tables import read_table
@@ -26,7 +28,6 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
 PIVOTS = 16
-BLOCKS = 5
 # Shingles whose hashes are held at once while a text's bits are counted.
 PIECE = 1 << 16
 
@@ -59,8 +60,19 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return F.arrow_udf(of, "long")(F.col(text))
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS,
-                      pivots: int = PIVOTS) -> DataFrame:
+def block_count(prints: int, max_bits: int = MAX_BITS) -> int:
+    """The number of blocks that leaves the least work for so many fingerprints.
+
+    More blocks mean more rows for each fingerprint, but fewer that meet by chance. The
+    pairs found are the same.
+    """
+    def work(blocks: int) -> float:
+        return comb(blocks, max_bits) * (1 + prints / 2 ** (64 * (blocks - max_bits) / blocks))
+
+    return min(range(max_bits + 2, max_bits + 12), key=work)
+
+
+def near_fingerprints(prints: DataFrame, max_bits: int, blocks: int, pivots: int = PIVOTS) -> DataFrame:
     """Pairs of distinct fingerprints that differ in at most ``max_bits`` bits.
 
     ``prints`` has distinct fingerprints and a node id each: fingerprint, node. Bits are cut
@@ -101,7 +113,7 @@ def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     """
     prints = written(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
     nodes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    groups = connected_components(near_fingerprints(nodes, max_bits, max_bits + 2))
+    groups = connected_components(near_fingerprints(nodes, max_bits, block_count(nodes.count(), max_bits)))
     nodes = nodes.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(nodes, "fingerprint").select(
@@ -111,7 +123,7 @@ def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
 def without_near_copies(documents: DataFrame, **options) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns."""
     dropped = near_copies(documents, **options).filter("doc_id <> component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(dropped, "doc_id", "left_anti").select(*all_columns(documents))
 
 
 def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
