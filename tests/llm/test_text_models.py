@@ -102,7 +102,19 @@ def test_main_text(spark):
     assert [r.found for r in rows] == [r.text for r in rows]
 
 
-@pytest.mark.parametrize("piece", ["<p ", "<!--", "<a b='", "<div>", "<", "&", "<script>", "</x>"])
+@pytest.mark.parametrize("before", [
+    "<select>" + "<option>Land" * 300 + "</select>",
+    "<svg><title/><g>" + "<path d='M0 0'/><circle r=1 />" * 300 + "</g></svg>",
+    "<svg/>",
+    "<ul class=menu>" + "<li><a href=/>Page</a>" * 300 + "</ul>",
+])
+def test_text_after_many_elements_left_open(before):
+    """Made-up pages; what was open before the article doesn't reach into it."""
+    found = Blocks(f"<body>{before}<article><p>One two.</p></article><p>Three.</p>").found
+    assert [(text, kind) for text, _, _, kind in found if text[:4] != "Page"] == [("One two.", "article"), ("Three.", "")]
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<!--", "<a b='", "<div>", "<", "&", "<script>", "</x>", "<i><div></x>", "<svg>"])
 def test_broken_markup_takes_linear_time(piece):
     assert len(Blocks(piece * 50_000).found) <= 1
 

@@ -9,6 +9,7 @@ which blocks are main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -38,11 +39,11 @@ COMMENT_WORDS = frozenset("comment comments related replies reply teaser".split(
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 # Elements whose content isn't markup.
 RAW = frozenset("script style title textarea iframe noscript".split())
+# Elements within which /> ends an element.
+FOREIGN = frozenset("svg math".split())
 TAG = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*)|<[!?/]")
 ATTRIBUTES = re.compile(r"""(?:[^"'>]++|"[^"]*+"|'[^']*+')*+>""")
 ABOUT = re.compile(r"""(?i)\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
-# An end tag closes at most so many elements that were left open within its own.
-MAX_UNCLOSED = 100
 FEATURES = ("words", "link share", "words before", "link share before", "words after", "link share after",
             "in article", "in furniture")
 MAX_DEPTH = 6
@@ -53,8 +54,9 @@ def markup(html: str) -> Iterator[tuple[str, str, str]]:
 
     Reads on from where it is and never looks back, so broken markup takes no longer than
     other text. A comment, tag or script that never ends takes the rest of the page with it.
+    An element that ends with /> has an end tag of its own within svg and math, and nowhere else.
     """
-    at, quoted = 0, True
+    at, quoted, foreign = 0, True, ""
     while at < len(html):
         tag = TAG.search(html, at)
         if not tag:
@@ -75,6 +77,11 @@ def markup(html: str) -> Iterator[tuple[str, str, str]]:
         if not name:
             continue
         yield "end" if tag[1] else "start", name, attributes
+        if not tag[1] and attributes.endswith("/") and (foreign or name in FOREIGN):
+            yield "end", name, ""
+            continue
+        if name in FOREIGN and foreign in ("", name):
+            foreign = "" if tag[1] else name
         if name in RAW and not tag[1]:
             over = re.compile(f"</{name}(?=[\\s/>])", re.IGNORECASE).search(html, at)
             at = over.start() if over else len(html)
@@ -89,6 +96,7 @@ class Blocks:
         self.found: list[tuple[str, int, int, str]] = []
         # Open elements and their kinds: "article", "furniture", "hidden" or that of what is around.
         self.open: list[tuple[str, str]] = []
+        self.names: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
         for what, value, attributes in markup(html):
@@ -138,12 +146,14 @@ class Blocks:
             elif words & ARTICLE_WORDS:
                 kind = "article"
         self.open.append((name, kind))
+        self.names[name] += 1
 
     def end(self, name: str) -> None:
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 1 - MAX_UNCLOSED), -1):
-            if self.open[i][0] == name:
-                del self.open[i:]
-                break
+        """Closes the last element of this name and all that was left open within it."""
+        closed = None
+        while closed != name and self.names[name]:
+            closed, _ = self.open.pop()
+            self.names[closed] -= 1
 
 
 def describe(blocks: list[tuple[str, int, int, str]]) -> np.ndarray:
