@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tripflow.llm.tokenfiles import token_counts
-from tripflow.llm.warc import read_archives, records_of, write_archives
+from tripflow.llm.warc import archive_pages, read_archives, records_of, write_archives
 
 # Made-up payloads: missing, empty, repeated, longer than a chunk, and one that looks like a record.
 PAYLOADS = [None, b"", b"page", b"page", b"x" * 2500, b"WARC/1.1\r\n\r\n\r\n", b"page", bytes(range(256)) * 9, b"x" * 1000]
@@ -49,6 +49,18 @@ def test_archives_are_gzip_files_of_whole_records(spark, tmp_path):
     assert data.count(b"WARC-Record-ID: ") == len(PAYLOADS) and data.endswith(b"\r\n\r\n")
 
 
+def test_pages_without_an_id_are_archived_whole(spark, tmp_path):
+    """Made-up pages; two without an id lie between others, one of them with the text of another."""
+    pages = [(1, "first"), (None, "no id " * 50), (2, "second"), (None, "first"), (3, "first"), (-4, None)]
+    spark.createDataFrame([(i, f"http://a.example/{i}", html) for i, html in pages],
+                          "page_id long, url string, html string").coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+    rows = archive_pages(spark, str(tmp_path)).collect()
+    digest = {html: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for _, html in pages}
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [(i, len(html or ""), digest[html], "revisit" if i == 3 else "response", 1 if i == 3 else None)
+         for i, html in pages], key=str)
+
+
 def test_no_captures(spark, tmp_path):
     assert read_archives(write_archives(records_of(captures(spark, [])), str(tmp_path))).count() == 0
 

@@ -39,11 +39,12 @@ def records_of(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
 
     ``captures`` needs id, uri and payload (binary; null counts as empty). Among equal payloads
     of at least ``min_bytes``, the smallest id is the response and the others refer to it.
+    A capture without an id is always a response.
     """
     payloads = captures.select("id", "uri", F.coalesce("payload", F.lit(b"")).alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("payload_bytes"), F.unhex(F.sha1("payload")).alias("sha1"))
     first = payloads.groupBy("sha1").agg(F.min("id").alias("first_id"))
-    again = (F.col("id") != F.col("first_id")) & (F.col("payload_bytes") >= min_bytes)
+    again = F.coalesce(F.col("id") != F.col("first_id"), F.lit(False)) & (F.col("payload_bytes") >= min_bytes)
     return payloads.join(first, "sha1").select(
         "id", "uri", "sha1", "payload_bytes", F.when(again, F.col("first_id")).alias("refers_to"),
         F.when(~again, F.col("payload")).alias("payload"))
@@ -180,7 +181,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     chunks = read_archives(write_archives(records_of(captures), work_dir(spark, "warc")))
 
     def number(field: str):
-        return F.regexp_extract(field, r"(-?\d+)>$", 1).cast("long")
+        return F.regexp_extract(field, r"(-?\d+)>$", 1).try_cast("long")
 
     # A response's digest is that of the bytes read; a revisit has none and names its response's.
     digest = F.when(F.col("record_type") == "response", F.col("digest_so_far")).otherwise(
