@@ -92,6 +92,14 @@ PAGES = [
      chips</h1><p>One<br>two <b>three</b><p>Ok.</p><script>if (a < b) "</p>"</script><form>Name <input></form></article>
      <div id="comments"><article><p>I once had fish in a small town by the sea and it was good.</p></article></div>
      <footer>(c)</footer>""", "Fish & chips\nOne two three\nOk."),
+    ("""<div class="page-layout has-sidebar header-fixed"><div id="site-header">Daily bread and news</div>
+     <article class="post has-comments"><header class="entry-header"><h1>Late frost</h1></header>
+     <p>The vines froze on Sunday night, and half of the harvest is lost.</p></article>
+     <div class="comment-list"><p>We lit fires between the rows and that has helped a little.</p></div></div>""",
+     "Late frost\nThe vines froze on Sunday night, and half of the harvest is lost."),
+    ("""<div class="wrapper menu-closed"><h2>Frost again</h2><p>The plums froze as well, and so did the cherries at the river.</p>
+     <div class="widget-2 sidebar-left">Call us when you see smoke above the rows at night.</div></div>""",
+     "Frost again\nThe plums froze as well, and so did the cherries at the river."),
     ("<article><p>Cut off &lt;here&gt;", "Cut off <here>"),
     ("<!-- never closed <article><p>Gone</p>", ""), ("<style>p{}</style>", ""), (None, ""), ("", ""),
 ]

@@ -53,4 +53,12 @@ LABELLED_PAGES = (
     all night.</p><p>+Then</p><p>+nothing.</p></article><div class="ad">Umbrellas</div></body>""",
     """<body><div role="banner">News</div><main><p>+No.</p><p>+Not yet.</p><p>+The train left an hour ago.</p><p>+Wait.</p>
     <ul><li>+Tea</li><li>+Bread</li></ul></main><footer>2020</footer></body>""",
+    """<body><div class="layout has-sidebar header-fixed"><div class="site-header"><a href="/">The Miller</a> Flour since
+    1870</div><article class="post comments-open"><header class="entry-header"><h1>+The wheel turns</h1><p>+By our own
+    reporter</p></header><p>+The mill has a new wheel, made of oak from the wood behind the church.</p><p>+It turns.</p>
+    <footer class="entry-footer">Filed under mills, wheels and everything else that goes round in our valley.</footer></article>
+    <div class="site-sidebar"><p>Bread is baked on Tuesdays, and whoever comes early may watch and taste.</p></div></div></body>""",
+    """<body><div class="wrapper no-sidebar"><h1>+Snow on the pass</h1><p>+The road over the pass is closed until the plough has
+    been there twice.</p><p>+Take the train.</p><div class="social-links">Follow the road service wherever you like to read
+    about snow.</div></div></body>""",
 )

@@ -29,7 +29,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset("article main".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog".split())
-# Words in a container's class, id or role that mark it as something beside the article.
+# Words for containers beside the article, as their class, id or role names them.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disclaimer disqus footer form gdpr header login masthead menu modal nav "
@@ -37,6 +37,10 @@ FURNITURE_WORDS = frozenset(
     "responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 COMMENT_WORDS = frozenset("comment comments related replies reply teaser".split())
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
+# Words that say which part of the page a container is, or what shape it has: "site-footer", "comment-list".
+PLAIN_WORDS = ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom bottombar box card container form global group inner item items left links list "
+    "outer page panel posts primary right secondary section site text thread top topbar web wp wrap wrapper".split())
 # Elements whose content isn't markup.
 RAW = frozenset("script style title textarea iframe noscript".split())
 # Elements within which /> ends an element.
@@ -89,6 +93,20 @@ def markup(html: str) -> Iterator[tuple[str, str, str]]:
         yield "text", unescape(html[at:]), ""
 
 
+def tells(names: list[str], words: frozenset[str]) -> bool:
+    """Whether a class, id or role as a whole names one of ``words``.
+
+    "site-sidebar" is a sidebar; "has-sidebar" and "header-fixed" only say what a page looks
+    like, and an "entry-header" holds an article's headline.
+    """
+    for name in names:
+        parts = [p for p in re.split(r"[\W_]+", name) if len(p) > 1 and p.isalpha()]
+        headline = parts[-1:] == ["header"] and set(parts[:-1]) & (ARTICLE_WORDS - {"main"})
+        if not headline and set(parts) & words and set(parts) <= words | FURNITURE_WORDS | PLAIN_WORDS:
+            return True
+    return False
+
+
 class Blocks:
     """Text blocks of a page in order: text, number of words, words in links, kind of container."""
 
@@ -131,19 +149,21 @@ class Blocks:
         if name in VOID or name == "p":
             return
         kind = self.kind()
-        words = set(re.findall(r"[a-z]+", " ".join(v for _, v in ABOUT.findall(attributes)).lower()))
+        names = " ".join(v.strip("\"'") for _, v in ABOUT.findall(attributes)).lower().split()
         if name in HIDDEN or kind == "hidden":
             kind = "hidden"
         elif name in ARTICLE:
             # Readers' comments and teasers come as articles too, within or after the real one.
-            beside = words & COMMENT_WORDS or kind == "furniture" and any(k == "article" for *_, k in self.found)
+            beside = tells(names, COMMENT_WORDS) or kind == "furniture" and any(k == "article" for *_, k in self.found)
             kind = "furniture" if beside else "article"
-        elif name in FURNITURE and not (name == "header" and kind == "article"):
+        elif name == "header" and kind == "article":
+            pass  # the article's own, whatever its class
+        elif name in FURNITURE:
             kind = "furniture"
-        elif name not in ("html", "body") and words:
-            if words & FURNITURE_WORDS:
+        elif name not in ("html", "body") and names:
+            if tells(names, FURNITURE_WORDS):
                 kind = "furniture"
-            elif words & ARTICLE_WORDS:
+            elif ARTICLE_WORDS & set(re.findall(r"[a-z]+", " ".join(names))):
                 kind = "article"
         self.open.append((name, kind))
         self.names[name] += 1
