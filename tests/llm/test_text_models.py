@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -34,6 +35,26 @@ def test_languages_of_unseen_texts(spark):
     assert all(r.found.accepted == (r.expected != "und") for r in found)
 
 
+def test_languages_that_were_not_learned_are_rejected(spark):
+    """English is learned from Python's own manual; the other sentences are made up."""
+    paragraphs = [" ".join(p.split()) for topic in topics.values() for p in topic.split("\n\n")]
+    english = [p for p in paragraphs if len(p) > 80 and re.fullmatch(r"[A-Z][a-z][A-Za-z ,.;:'\"()-]+\.", p)]
+    learned = langid.train(spark.createDataFrame([("en", p) for p in english[::2]], "lang string, text string"))
+    tests = [
+        (False, "La nonna prepara il pane ogni mattina e lo porta ai vicini prima che vadano al lavoro."),
+        (False, "De kinderen spelen buiten in de tuin terwijl hun vader de oude fiets van de buurman maakt."),
+        (False, "Yarın sabah erkenden kalkıp köydeki büyük annemizi ziyaret etmek için yola çıkacağız."),
+        (False, "Lapset leikkivät pihalla koko päivän, vaikka satoi lunta ja tuuli puhalsi järveltä."),
+        (True, "The children play in the garden while their father mends the old bicycle of a neighbour."),
+        (True, "Good morning"), (True, "Bread and tea, please."),
+    ]
+    found = spark.createDataFrame(tests, "english boolean, text string").select(
+        "english", "text", langid.language("text", learned, spark)["accepted"].alias("accepted")).collect()
+    assert [(r.text, r.accepted) for r in found] == [(r.text, r.english) for r in found]
+    unseen = spark.createDataFrame([(p,) for p in english[1::2]], "text string")
+    assert unseen.filter(langid.language("text", learned, spark)["accepted"]).count() >= 0.99 * len(english[1::2])
+
+
 def test_probabilities_sum_to_one():
     keys = np.array([(a << 16) | (b << 8) | c for a, b, c in [(1, 2, 3), (1, 2, 4), (2, 3, 1), (3, 1, 2), (2, 4, 1)]])
     models = langid.Models({"xx": (np.sort(keys), np.array([5, 1, 2, 1, 2]))})

@@ -2,7 +2,7 @@
 
 Each language has an interpolated Kneser-Ney model over groups of three characters. A
 text's language is the one whose model needs the fewest bits for a character. A text that
-needs many more than texts of that language do is rejected.
+needs more than labelled texts of that language and of its length do is rejected.
 """
 
 from __future__ import annotations
@@ -19,8 +19,14 @@ from tripflow.llm.columns import free_name
 from tripflow.sources.tables import read_table
 
 UNKNOWN = "und"
-# A text is rejected beyond so many times the bits that its language's texts need on average.
-REJECT_RATIO = 2.5
+# Every so many-th labelled text is left out of a trial model, to see what texts that it didn't learn from need.
+TRIAL_PARTS = 5
+# A text may need so many times what this share of these texts stays below; the rarest aren't among them.
+TRIAL_SHARE, MARGIN = 0.999, 1.25
+# What a text needs beyond the usual shrinks with its length, up to about so many characters.
+STEADY_CHARS = 200
+# However few texts a language has, chance alone may add so many standard deviations.
+LEAST_DEVIATIONS = 6
 # The score weighs the languages as if every text had so many characters.
 SCORE_CHARS = 20
 # Characters looked at together.
@@ -95,6 +101,11 @@ def count_trigrams(documents: DataFrame) -> DataFrame:
     return labelled.mapInArrow(count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
 
+def room(length: np.ndarray) -> np.ndarray:
+    """How far the bits per character of texts of this length spread, as a factor."""
+    return np.sqrt(1 / np.maximum(length, 1) + 1 / STEADY_CHARS)
+
+
 def _discount(counts: np.ndarray) -> float:
     once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
     return once / (once + 2 * twice) if once and twice else 0.5
@@ -105,17 +116,18 @@ class Models:
 
     For each key that any language has, ``seen`` holds its cost (in bits) in every language.
     Other keys cost ``backoff`` of their first two characters plus ``pair`` of their last two.
+    A text of a language needs up to ``usual`` plus ``spread`` times its room for a character.
     """
 
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, counts: dict[str, tuple]) -> None:
         self.langs = sorted(counts)
-        self.keys = np.unique(np.concatenate([k for k, _ in counts.values()])) if counts else np.array([], np.int64)
+        self.keys = np.unique(np.concatenate([k for k, *_ in counts.values()])) if counts else np.array([], np.int64)
         size = len(self.langs)
         self.seen = np.zeros((len(self.keys), size), np.float32)
         self.pair, self.backoff = (np.zeros((1 << 16, size), np.float32) for _ in range(2))
-        self.usual = np.zeros(size)
+        self.usual, self.spread = np.zeros(size), np.zeros(size)
         for i, lang in enumerate(self.langs):
-            keys, n = counts[lang]
+            keys, n, *measured = counts[lang]
             last_two, first_two = keys & 0xFFFF, keys >> 8
             # Lower orders count in how many contexts characters occur, not how often.
             pairs = np.bincount(last_two, minlength=1 << 16).astype(float)
@@ -136,6 +148,8 @@ class Models:
             p[own] += np.maximum(n - off, 0) / context[first_two]
             self.seen[:, i], self.pair[:, i], self.backoff[:, i] = -np.log2(p), -np.log2(pair), -np.log2(rest)
             self.usual[i] = np.average(self.seen[own, i], weights=n)
+            deviation = np.sqrt(np.average((self.seen[own, i] - self.usual[i]) ** 2, weights=n))
+            self.spread[i] = max(LEAST_DEVIATIONS * deviation, *measured, 0)
 
     def costs(self, texts: list[str | None], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bits that each text takes in each language, and its number of characters."""
@@ -151,23 +165,52 @@ class Models:
         return bits, length
 
 
-def train(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """What Models needs of each language in ``documents`` (lang, text); rows without either don't count.
-
-    A language has at most 2^24 keys, and in an alphabet some ten thousand.
-    """
+def _count(documents: DataFrame) -> dict[str, tuple]:
     rows = count_trigrams(documents).orderBy("lang", "key").toArrow()
     langs = np.array(rows["lang"].to_pylist(), dtype=object)
     keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
     return {lang: (keys[langs == lang], n[langs == lang]) for lang in set(langs)}
 
 
-def language(text: str, learned: dict[str, tuple[np.ndarray, np.ndarray]], spark: SparkSession) -> Column:
+def measure_spread(documents: DataFrame, learned: dict[str, tuple]) -> dict[str, float]:
+    """How far each language's texts in ``documents`` spread, and some more.
+
+    Texts that another language's model fits better may have a wrong label and don't count.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(learned)
+
+    def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        models, codes = Models(shared.value), letter_codes()
+        place = {lang: i for i, lang in enumerate(models.langs)}
+        for langs, texts in batches:
+            own = np.array([place[lang] for lang in langs.to_pylist()], dtype=int)
+            bits, length = models.costs(texts.to_pylist(), codes)
+            rate = bits[np.arange(len(own)), own] / np.maximum(length, 1)
+            yield pa.array((rate - models.usual[own]) / room(length), mask=(length == 0) | (bits.argmin(1) != own))
+
+    known = documents.select("lang", "text").dropna().filter(F.col("lang").isin(list(learned)))
+    spread = F.percentile_approx(F.arrow_udf(measure, "double")("lang", "text"), TRIAL_SHARE, 10_000)
+    return {r.lang: MARGIN * r.spread for r in known.groupBy("lang").agg(spread.alias("spread")).collect() if r.spread is not None}
+
+
+def train(documents: DataFrame) -> dict[str, tuple]:
+    """What Models needs of each language in ``documents`` (lang, text); rows without either don't count.
+
+    A language has at most 2^24 keys, and in an alphabet some ten thousand. How much its texts
+    may need is measured on some that a trial model hasn't learned from.
+    """
+    left_out = F.pmod(F.xxhash64("text"), F.lit(TRIAL_PARTS)) == 0
+    trial = _count(documents.filter(~left_out))
+    spread = measure_spread(documents.filter(left_out), trial) if trial else {}
+    return {lang: (*counts, spread.get(lang, 0.0)) for lang, counts in _count(documents).items()}
+
+
+def language(text: str, learned: dict[str, tuple], spark: SparkSession) -> Column:
     """A struct with the text's language, a score from 0 to 1, bits per character, and accepted.
 
     The score is the chosen language's probability for SCORE_CHARS characters at the text's
-    average cost in each language. ``accepted`` is false if the text needs over
-    REJECT_RATIO times the bits that are usual for the language. Texts without a letter, and
+    average cost in each language. ``accepted`` is false if the text needs more
+    bits than nearly all labelled texts of the language would at its length. Texts without a letter, and
     all texts if no language was learned, are ``und`` with score 0 and not accepted.
     """
     shared = spark.sparkContext.broadcast(learned)
@@ -185,10 +228,10 @@ def language(text: str, learned: dict[str, tuple[np.ndarray, np.ndarray]], spark
             least = rate[np.arange(len(texts)), best]
             known = length > 0
             score = np.where(known, 1 / np.exp2(SCORE_CHARS * (least[:, None] - rate)).sum(1), 0.0)
-            usual = models.usual[best] if models.langs else least
+            most = models.usual[best] + models.spread[best] * room(length) if models.langs else least
             yield pa.StructArray.from_arrays([
                 pa.array([models.langs[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
-                pa.array(score), pa.array(least), pa.array(known & (least <= REJECT_RATIO * usual)),
+                pa.array(score), pa.array(least), pa.array(known & (least <= most)),
             ], ["lang", "score", "bits_per_char", "accepted"])
 
     return F.arrow_udf(judge, "lang string, score double, bits_per_char double, accepted boolean")(F.col(text))
