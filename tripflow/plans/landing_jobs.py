@@ -98,7 +98,7 @@ def split_whole_files(spark: SparkSession, files: DataFrame, dst: str,
                       formats: tuple[str, ...] = ()) -> dict[str, object]:
     """The same for whole files (file_path, content), whose quoted fields may hold line breaks."""
     ensure_apart(files, dst)
-    return split_landed_files(spark, files, written(landing.file_records(files), "records"), dst, formats)
+    return split_landed_files(spark, files, landing.file_records(files), dst, formats)
 
 
 def _folder(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +152,7 @@ def import_month_files(spark: SparkSession, files: DataFrame, dst: str) -> list[
     for path in left_out:
         log.warning("not a monthly trip file: %s", path)
     months = files.where(named)
-    lines = written(landing.file_records(months), "records")
+    lines = landing.file_records(months)
     facts = landing.file_facts(months, lines).checkpoint()
     rows = landing.bound_rows(lines, facts).select(
         "*", F.regexp_extract("file_path", landing.MONTH_FILE, 1).alias("period")).withColumn(

@@ -8,6 +8,10 @@ other month's files untouched.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -70,15 +74,55 @@ def write_by_month(df: DataFrame, dst: str, fmt: str = "parquet", partition_col:
         writer.format(fmt).save(dst)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+# Tables that `written` made: the folder of each, and those of the scope that the code runs in.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("working_tables", default=None)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Removes the tables that `written` makes within, once the code within has ended.
+
+    For work whose results are stored elsewhere by then, such as a batch of a stream; no
+    DataFrame that still has to read those tables may leave it. Scopes can be nested, and
+    the function can decorate others.
+    """
+    made: list[DataFrame] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for df in made:
+            forget(df)
+
+
+def written(df: DataFrame, name: str, by: str | None = None, keep: bool = False) -> DataFrame:
     """The same rows, written below the session's shared folder and read again.
 
     What follows starts from files: a result used twice is computed once, a lost
     executor costs nothing before it, and a job may overwrite folders it has read.
+    With ``by``, rows are stored by that column, so a filter on it reads only its part.
+    The innermost `working_tables` around the call removes the table, unless it is to ``keep``.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer = df.write.partitionBy(by) if by else df.write
+    writer.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    made = _scope.get()
+    if made is not None and not keep:
+        made.append(table)
+    return table
+
+
+def forget(df: DataFrame) -> None:
+    """Removes the table behind ``df`` if `written` made it; any other DataFrame is left alone."""
+    path = _folders.pop(df, None)
+    if path:
+        spark = df.sparkSession
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def read_by_month(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",

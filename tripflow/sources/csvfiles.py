@@ -1,92 +1,25 @@
-"""Reading landed trip CSV files from a folder.
-
-Files have their own headers and encodings. One pass over the lines (the
-text source keeps each line's raw bytes) gives per-file facts: whether every
-line is valid UTF-8, the header line, and the widest line. Files are then
-grouped by (encoding, header) and each group is read with Spark's CSV reader
-using that encoding and a schema of the header's width plus one spare column,
-so columns bind by position within a group and by name across groups
-(``unionByName``). Only the file list and the distinct headers reach the
-driver; rows never do.
+"""Reading CSV files from a folder: landed trips, station metrics, monthly trips and daily figures.
+
+Landed files have their own headers and encodings. They are cut into records by ranges (see
+``csvrecords``) and bound by header name as rows of a table of lines are (see ``landing``).
+Only skipped files and distinct header names reach the driver.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripflow.functions.csvtext import split_csv_line, split_csv_records
-from tripflow.sinks.files import CSV_OPTIONS
-from tripflow.sources.landing import MONTH_FILE
+from tripflow.sinks.files import CSV_OPTIONS, written
+from tripflow.sources import landing
+from tripflow.sources.csvrecords import csv_records, folder_lines
+from tripflow.sources.listing import list_files
 
 log = logging.getLogger(__name__)
 
-UTF8 = "UTF-8"
-LATIN1 = "ISO-8859-1"
 CSV_GLOB = "*.csv"
-SPARE = "_spare_field"
-
-
-def list_files(spark: SparkSession, path: str, suffix: str = ".csv") -> DataFrame:
-    """Files below ``path`` whose name ends in ``suffix``, zero-byte files included.
-
-    The listing is a file-system call on the driver (names, sizes and times
-    only), as Spark's own file index does.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    entries = fs.listFiles(root, True)
-    while entries.hasNext():
-        status = entries.next()
-        name = status.getPath().toString()
-        if status.getPath().getName().endswith(suffix) and not status.getPath().getName().startswith(("_", ".")):
-            found.append((name, int(status.getLen()), int(status.getModificationTime())))
-    listing = spark.createDataFrame(found, "file_path string, size_bytes bigint, _mtime_ms bigint")
-    return listing.select("file_path", "size_bytes",
-                          F.timestamp_millis("_mtime_ms").cast("timestamp_ntz").alias("modified_at"))
-
-
-def plain_path(encoded: Column) -> Column:
-    """A file path as Spark reports it (URL-encoded) in plain form, as the file system lists it.
-
-    ``+`` is protected first so that URL decoding keeps it.
-    """
-    return F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("pathGlobFilter", CSV_GLOB).option("recursiveFileLookup", "true").text(path)
-            .select(F.col("value").cast("binary").alias("raw"), plain_path(F.col("_metadata.file_path")).alias("file_path"),
-                    F.col("_metadata.file_block_start").alias("_block")))
-
-
-def file_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Per file with lines: encoding, lower-cased header fields and their count, widest line."""
-    lines = _lines(spark, path).withColumn("_id", F.monotonically_increasing_id())
-    # Field counts are taken on the byte-preserving Latin-1 decoding: commas and
-    # quotes are single bytes in both encodings.
-    width = F.size(split_csv_line(F.decode("raw", LATIN1)))
-    per_file = lines.groupBy("file_path").agg(
-        F.bool_and(F.is_valid_utf8("raw")).alias("_utf8"),
-        F.min_by("raw", F.when(F.col("_block") == 0, F.col("_id"))).alias("_head"),
-        F.max(width).alias("widest"))
-    head = F.when(F.col("_utf8"), F.decode("_head", UTF8)).otherwise(F.decode("_head", LATIN1))
-    header = F.transform(split_csv_line(F.regexp_replace(head, "^\ufeff", ""), empty_as_null=False),
-                         lambda x: F.lower(x))
-    return per_file.select("file_path", F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
-                           header.alias("header_columns"), "widest")
-
-
-def skipped_files(listing: DataFrame, facts: DataFrame) -> DataFrame:
-    """Files to skip: ``empty`` (no lines) or ``too_many_fields`` (a line wider than the header;
-    the header counts in the widest line, so this is the same as a wider data line)."""
-    joined = listing.select("file_path").join(facts, "file_path", "left")
-    reason = (F.when(F.col("header_columns").isNull(), F.lit("empty"))
-              .when(F.col("widest") > F.size("header_columns"), F.lit("too_many_fields")))
-    return joined.select("file_path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -122,44 +55,21 @@ def read_landed_csv(spark: SparkSession, path: str, infer: bool = False) -> tupl
     Header names are lower-cased, not trimmed; a file without a column gives
     NULL there. Columns are text unless ``infer`` is set, which types the
     columns other than the trip's time and station names (see ``infer_types``).
-    Raises when no file has a ``departure`` column.
+    Raises when no file has a ``departure`` column. Many tasks share a large file.
     """
-    listing = list_files(spark, path)
-    facts = file_facts(spark, path).checkpoint()
-    skipped = [(r.file_path, r.reason) for r in skipped_files(listing, facts).collect()]
+    files, records = list_files(spark, path), csv_records(folder_lines(spark, path))
+    facts = written(landing.file_facts(files, records), "file-facts")
+    skipped = [(r.file_path, r.reason) for r in landing.unreadable_files(files, facts).collect()]
     for file_path, reason in skipped:
         log.warning("skipping landed file %s: %s", file_path, reason)
-    bad = {p for p, _ in skipped}
-    groups: dict[tuple[str, tuple[str, ...]], list[str]] = {}
-    for r in facts.select("file_path", "encoding", "header_columns").collect():
-        if r.file_path not in bad:
-            groups.setdefault((r.encoding, tuple(r.header_columns)), []).append(r.file_path)
-    if not any("departure" in header for _, header in groups):
+    readable = landing.readable_facts(facts)
+    names = landing.header_names(readable)
+    if "departure" not in names:
         raise ValueError("no landed file has a 'departure' column")
-    parts = [_read_group(spark, files, encoding, list(header)) for (encoding, header), files in groups.items()]
-    if not parts:
-        return spark.createDataFrame([], "file_path string"), skipped
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part, allowMissingColumns=True)
+    rows = landing.expand_extra(landing.bound_rows(records, readable), names).drop("line_no")
     if infer:
-        kept_text = {"file_path", "departure", "departure_name", "return_name"}
-        merged = infer_types(merged, [c for c in merged.columns if c not in kept_text])
-    return merged, skipped
-
-
-def _read_group(spark: SparkSession, files: list[str], encoding: str, header: list[str]) -> DataFrame:
-    """Rows of files sharing one encoding and header, columns named by the header."""
-    positional = [f"_c{i}" for i in range(len(header))]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in positional + [SPARE]])
-    rows = (spark.read.schema(schema).options(**CSV_OPTIONS).option("encoding", encoding)
-            .option("mode", "PERMISSIVE").option("multiLine", "true").csv(files))
-    named, seen = [], set()
-    for c, name in zip(positional, header):
-        if name and name not in seen:
-            named.append(F.col(c).alias(name))
-            seen.add(name)
-    return rows.select(plain_path(F.col("_metadata.file_path")).alias("file_path"), *named)
+        rows = infer_types(rows, [c for c in rows.columns if c not in ("file_path", *landing.NAMED_COLUMNS)])
+    return rows, skipped
 
 
 METRICS_COLUMNS = ["station_name", "departure_count", "return_count"]
@@ -227,7 +137,7 @@ def read_month_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[tu
     Other files are left out. Also returns the files that can't be read, as read_landed_csv does.
     """
     rows, skipped = read_landed_csv(spark, path)
-    period = F.regexp_extract("file_path", MONTH_FILE, 1)
+    period = F.regexp_extract("file_path", landing.MONTH_FILE, 1)
     return rows.withColumn("period", period).where(F.col("period") != ""), skipped
 
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, functions as F
 
-from tripflow.functions.csvtext import split_csv_line, split_csv_records
+from tripflow.functions.csvtext import split_csv_line
 from tripflow.functions.times import month_period, parse_timestamp
+from tripflow.sources.csvrecords import content_lines, csv_records
 
 CSV_SUFFIX = ".csv"
 UTF8 = "UTF-8"
@@ -38,17 +39,8 @@ def csv_paths(files: DataFrame) -> DataFrame:
 
 
 def file_records(files: DataFrame) -> DataFrame:
-    """The CSV records of whole files (file_path, content) as lines: file_path, line_no, raw.
-
-    A record ends at a line break outside quotes; blank lines are left out. Quotes and line
-    breaks are the same single bytes in UTF-8 and Latin-1, so records are cut before a
-    file's encoding is known. Each file is cut by one task, which must hold it.
-    """
-    records = split_csv_records(F.decode("content", LATIN1))
-    cut = files.where(F.col("file_path").endswith(CSV_SUFFIX)).select(
-        "file_path", F.posexplode(records).alias("_at", "_record"))
-    return cut.select("file_path", (F.col("_at") + 1).cast("bigint").alias("line_no"),
-                      F.encode("_record", LATIN1).alias("raw"))
+    """The CSV records of whole files (file_path, content) as lines: file_path, line_no, raw."""
+    return csv_records(content_lines(files.where(F.col("file_path").endswith(CSV_SUFFIX))))
 
 
 def earliest_file(files: DataFrame) -> DataFrame:
