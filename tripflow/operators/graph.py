@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, functions as F
 
 from tripflow.functions.names import present_name
-from tripflow.sinks.files import written
+from tripflow.sinks.files import forget, written
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The graph is read at every step.
     nodes = written(nodes, "rank-nodes")
-    edges = written(edges, "rank-edges").repartition(parts, "u").cache()
+    stored_edges = written(edges, "rank-edges")
+    edges = stored_edges.repartition(parts, "u").cache()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("station_name"), F.lit(0.0).alias("rank")).limit(0)
@@ -74,12 +75,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                      .first())
             scale = check.total / previous_total
             change = max(abs(1 - check.low * scale), abs(1 - check.high * scale))
+            forget(previous)
             previous, previous_total = scores, check.total
             if change < tol:
                 log.info("pagerank converged after %d steps (relative change %.3g)", step, change)
                 return previous.select(F.col("node").alias("station_name"), (F.col("z") / previous_total).alias("rank"))
     finally:
         edges.unpersist()
+        forget(stored_edges)
+        forget(nodes)
     raise RuntimeError(f"pagerank has not converged after {max_steps} steps: relative change {change:.3g}")
 
 

@@ -11,7 +11,7 @@ from tripflow.operators import stations, stats
 from tripflow.plans.stats_jobs import export_stats
 from tripflow.plans.trip_jobs import split_by_month, write_metrics_csv
 from tripflow.session import apply_job_settings, work_dir
-from tripflow.sinks.files import ensure_apart, read_by_month, write_by_month, written
+from tripflow.sinks.files import ensure_apart, read_by_month, working_tables, write_by_month, written
 from tripflow.sources import landing
 from tripflow.sources.csvfiles import read_landed_csv
 from tripflow.sources.tables import read_table
@@ -59,6 +59,7 @@ def landed_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return landing.landed_file_audit(_lines(spark, root), readable)
 
 
+@working_tables()
 def split_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame, dst: str,
                        formats: tuple[str, ...] = ()) -> dict[str, object]:
     """Merge landed files by header name, drop rows without a valid departure, write by month.
@@ -94,6 +95,7 @@ def split_landed_files_by_month(spark: SparkSession, root: str) -> DataFrame:
         "file_path", "line_no", "departure", "departure_name", "return_name", "period")
 
 
+@working_tables()
 def split_whole_files(spark: SparkSession, files: DataFrame, dst: str,
                       formats: tuple[str, ...] = ()) -> dict[str, object]:
     """The same for whole files (file_path, content), whose quoted fields may hold line breaks."""
@@ -114,6 +116,7 @@ def split_landed_folder(spark: SparkSession, root: str, formats: tuple[str, ...]
         "file_path", "departure", "departure_name", "return_name", "period")
 
 
+@working_tables()
 def load_trip_files(spark: SparkSession, files: DataFrame, table: str, dst: str,
                     formats: tuple[str, ...] = ()) -> dict[str, object]:
     """From whole trip files to the keyed station table at ``table`` and its BI export.
@@ -125,7 +128,7 @@ def load_trip_files(spark: SparkSession, files: DataFrame, table: str, dst: str,
     report = split_whole_files(spark, files, f"{dst}/trips", formats)
     counts = written(stations.station_metrics(read_by_month(spark, f"{dst}/trips", MERGED_SCHEMA)), "station-counts")
     write_metrics_csv(counts.select("station_name", "departure_count", "return_count", "period"), f"{dst}/metrics")
-    stats.upsert(spark, table, stats.with_new_order(stats.metrics_to_items(counts)))
+    stats.upsert(spark, table, stats.counted_now(stats.metrics_to_items(counts)))
     export_stats(spark, stats.read_table_at(spark, table), f"{dst}/export")
     return report
 
@@ -139,6 +142,7 @@ def landing_folder_to_station_table(spark: SparkSession, root: str,
     return stats.read_table_at(spark, f"{base}/table")
 
 
+@working_tables()
 def import_month_files(spark: SparkSession, files: DataFrame, dst: str) -> list[str]:
     """Brings flat ``YYYY-MM.csv`` files (file_path, content) into the monthly dataset at ``dst``.
 
@@ -170,6 +174,7 @@ def import_monthly_files(spark: SparkSession, root: str) -> DataFrame:
         "file_path", "period", "departure", "departure_name", "return_name")
 
 
+@working_tables()
 def split_folder(spark: SparkSession, src: str, dst: str) -> dict[str, object]:
     """Read the CSV files below the folder ``src`` (headers bound by name, encodings detected
     per file), drop rows without a valid departure and write by month to ``dst``.
