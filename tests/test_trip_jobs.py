@@ -46,6 +46,9 @@ CASES = [
     ("measures_by_year", W.measures_by_year, W.MEASURES_BY_YEAR_SQL),
     ("rewrite_selected_months", J.rewrite_selected_months, S.REWRITE_SELECTED_MONTHS_SQL),
     ("station_metrics_for_periods", J.station_metrics_for_periods, S.STATION_METRICS_FOR_PERIODS_SQL),
+    ("fill_missing_temperatures", J.fill_missing_temperatures, S.FILL_MISSING_TEMPERATURES_SQL),
+    ("station_busy_spells", J.station_busy_spells, S.STATION_BUSY_SPELLS_SQL),
+    ("station_metrics_by_id", J.station_metrics_by_id, S.STATION_METRICS_BY_ID_SQL),
 ]
 
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
+from tripflow.functions.counts import decimal_number
 from tripflow.functions.times import parse_timestamp
 from tripflow.operators import stations, stats
 from tripflow.plans.stats_jobs import export_stats
-from tripflow.plans.trip_jobs import split_by_month, write_metrics_csv
+from tripflow.plans.trip_jobs import DAILY_SCHEMA, split_by_month, write_metrics_csv
 from tripflow.session import apply_job_settings, work_dir
-from tripflow.sinks.files import ensure_apart, read_by_month, working_tables, write_by_month, written
+from tripflow.sinks.files import (
+    ensure_apart, read_by_month, read_single_csv, working_tables, write_by_month, write_single_csv, written,
+)
 from tripflow.sources import landing
 from tripflow.sources.csvfiles import read_landed_csv
 from tripflow.sources.tables import read_table
@@ -59,17 +62,15 @@ def landed_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return landing.landed_file_audit(_lines(spark, root), readable)
 
 
-@working_tables()
-def split_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame, dst: str,
-                       formats: tuple[str, ...] = ()) -> dict[str, object]:
-    """Merge landed files by header name, drop rows without a valid departure, write by month.
+def landed_trips(files: DataFrame, lines: DataFrame, formats: tuple[str, ...] = ()) -> tuple[
+        DataFrame, list[str], list[tuple[str, str]], Observation]:
+    """Trips of landed files with a valid departure, merged by header name.
 
-    Every header column is written (one column per distinct name); only the months present
-    in this run are replaced. Departures may also have one of ``formats``. Returns rows
-    loaded, dropped and kept, and the skipped files with their reasons, which are also
-    logged. Stops if there is no CSV file or no readable one has a ``departure`` column.
+    Also returns the distinct header names, the skipped files with their reasons, which are
+    logged, and what will hold the numbers of rows loaded and dropped once the trips are used.
+    Stops if there is no CSV file or no readable one has a ``departure`` column.
     """
-    facts = landing.file_facts(files, lines).checkpoint()
+    facts = written(landing.file_facts(files, lines), "file-facts")
     readable = landing.readable_facts(facts)
     skipped = [(r.file_path, r.reason) for r in landing.unreadable_files(files, facts).collect()]
     for path, reason in skipped:
@@ -80,14 +81,30 @@ def split_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame,
     if "departure" not in names:
         raise ValueError("no landed file has a 'departure' column")
     seen = Observation("landed_rows")
-    merged = landing.merged_trips(lines, readable, formats, seen)
-    write_by_month(landing.expand_extra(merged, names), dst)
+    return landing.merged_trips(lines, readable, formats, seen), names, skipped, seen
+
+
+def _report(seen: Observation, skipped: list[tuple[str, str]], dst: str) -> dict[str, object]:
     counts = {name: int(n) for name, n in seen.get.items()}
     counts["rows_kept"] = counts["rows_loaded"] - counts["rows_dropped"]
     log.info("landed files into %s: %s", dst, counts)
     return {**counts, "skipped": skipped}
 
 
+@working_tables()
+def split_landed_files(spark: SparkSession, files: DataFrame, lines: DataFrame, dst: str,
+                       formats: tuple[str, ...] = ()) -> dict[str, object]:
+    """Merge landed files by header name, drop rows without a valid departure, write by month.
+
+    Every header column is written (one column per distinct name); only the months present
+    in this run are replaced. Departures may also have one of ``formats``. Returns rows
+    loaded, dropped and kept, and the skipped files with their reasons (see landed_trips).
+    """
+    merged, names, skipped, seen = landed_trips(files, lines, formats)
+    write_by_month(landing.expand_extra(merged, names), dst)
+    return _report(seen, skipped, dst)
+
+
 def split_landed_files_by_month(spark: SparkSession, root: str) -> DataFrame:
     dst = work_dir(spark, "landed-monthly")
     split_landed_files(spark, _files(spark, root), _lines(spark, root), dst)
@@ -186,6 +203,42 @@ def split_folder(spark: SparkSession, src: str, dst: str) -> dict[str, object]:
     return {**split_by_month(rows, dst), "skipped": skipped}
 
 
+# Header names of each measure, lower-cased; where a file has several, later ones fill gaps.
+MEASURE_NAMES = {
+    "avg_distance": ("covered distance (m)", "distance (m)"),
+    "avg_duration": ("duration (sec.)",),
+    "avg_speed": ("avg_speed (km/h)",),
+    "avg_temperature": ("air temperature (degc)",),
+}
+
+
+@working_tables()
+def write_daily_figures(files: DataFrame, dst: str, names: dict[str, tuple[str, ...]] | None = None,
+                        formats: tuple[str, ...] = ()) -> dict[str, object]:
+    """Means per departure date over whole trip files (file_path, content), as one CSV file at ``dst``.
+
+    ``names`` gives the header names that each mean is taken over. Text that is no decimal number
+    is a missing value. Returns what split_landed_files reports.
+    """
+    ensure_apart(files, dst)
+    trips, _, skipped, seen = landed_trips(files, landing.file_records(files), formats)
+
+    def measure(headers: tuple[str, ...]) -> Column:
+        return F.coalesce(*(decimal_number(landing.extra_value(name)) for name in headers))
+
+    means = [F.avg(measure(headers)).alias(mean) for mean, headers in (names or MEASURE_NAMES).items()]
+    write_single_csv(written(trips.groupBy(F.to_date("departure").alias("date")).agg(*means), "daily-figures"), dst)
+    return _report(seen, skipped, dst)
+
+
+def landing_folder_to_daily_figures(spark: SparkSession, root: str,
+                                    formats: tuple[str, ...] = SPREADSHEET_TIMES) -> DataFrame:
+    """The daily figures of a landing folder's trips, as the BI workbook reads them."""
+    dst = work_dir(spark, "folder-daily")
+    write_daily_figures(_folder(spark, root), dst, formats=formats)
+    return read_single_csv(spark, dst, DAILY_SCHEMA)
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 LIST_LANDED_CSV_FILES_SQL = """

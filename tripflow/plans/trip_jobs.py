@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tripflow.functions.keys import metrics_key, raw_key
 from tripflow.functions.times import month_of_valid_text, parse_timestamp
-from tripflow.operators import fleet, reports, stations, trips
+from tripflow.operators import fleet, realstations, reports, stations, timeline, trips
 from tripflow.session import apply_job_settings, work_dir
 from tripflow.sinks.files import (
     ensure_apart, read_by_month, read_single_csv, write_by_month, write_single_csv,
@@ -288,3 +288,20 @@ def station_directory(spark: SparkSession, root: str) -> DataFrame:
 
 def station_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_name_variants(_trips(spark, root, ["departure_id", "departure_name"]))
+
+
+def fill_missing_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid trip with the temperature at its start, or the latest one measured before."""
+    valid = _valid(spark, root, ["src_file", "src_line", "departure", "air_temp_c"])
+    return timeline.fill_temperatures(valid.drop(trips.PERIOD))
+
+
+def station_busy_spells(spark: SparkSession, root: str) -> DataFrame:
+    """When bikes leave each station in quick succession, for timing refills and staff."""
+    return timeline.busy_spells(_trips(spark, root, timeline.TRIP_KEY))
+
+
+def station_metrics_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counts per real station, whatever its name is spelt like."""
+    columns = ["departure", "departure_id", "departure_name", "return_id", "return_name"]
+    return realstations.counts_by_id(_valid(spark, root, columns), station_directory(spark, root))

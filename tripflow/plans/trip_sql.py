@@ -248,3 +248,36 @@ WHERE period IN ('2019-09', '2019-10') OR loaded_at < TIMESTAMP '2020-01-01 00:0
 
 STATION_METRICS_FOR_PERIODS_SQL = ("SELECT * FROM (" + STATION_METRICS_SQL
                                    + ") WHERE period IN ('2019-09', '2019-10')")
+
+FILL_MISSING_TEMPERATURES_SQL = VALID_TRIPS_CTE + """
+, _readings AS (SELECT departure AS reading_at, min(air_temp_c) AS reading FROM valid_trips WHERE air_temp_c IS NOT NULL GROUP BY 1)
+SELECT src_file, src_line, departure, coalesce(air_temp_c, reading) AS air_temp_c, reading_at
+FROM valid_trips ASOF LEFT JOIN _readings ON departure >= reading_at
+"""
+
+STATION_BUSY_SPELLS_SQL = VALID_TRIPS_CTE + """
+, _once AS (SELECT DISTINCT departure, return_time, departure_id, return_id, departure_name, return_name, distance_m, duration_s
+            FROM bike_trips),
+_timed AS (SELECT o.departure_name AS station_name, v.ts FROM _once o
+           JOIN (SELECT DISTINCT departure AS text, _ts AS ts FROM _parsed WHERE _ts IS NOT NULL) v ON o.departure = v.text
+           WHERE o.departure_name <> ''),
+_gaps AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY station_name ORDER BY ts) >= INTERVAL 30 MINUTE, true) AS apart FROM _timed),
+_spells AS (SELECT *, sum(CAST(apart AS INT)) OVER (PARTITION BY station_name ORDER BY ts ROWS UNBOUNDED PRECEDING) AS spell FROM _gaps)
+SELECT station_name, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS departures
+FROM _spells GROUP BY station_name, spell HAVING count(*) > 1
+"""
+
+STATION_METRICS_BY_ID_SQL = VALID_TRIPS_CTE + r"""
+, _sides AS (
+  SELECT period, departure_id AS id, departure_name AS name, 1 AS o, 0 AS i FROM valid_trips
+  UNION ALL SELECT period, return_id, return_name, 0, 1 FROM valid_trips),
+_folded AS (SELECT *, nullif(lower(regexp_replace(nfc_normalize(name), '^\s+|\s+$', '', 'g')), '') AS folded FROM _sides),
+_owners AS (SELECT folded, min(id) AS owner FROM _folded WHERE id IS NOT NULL AND folded IS NOT NULL GROUP BY 1
+            HAVING count(DISTINCT id) = 1),
+_counts AS (SELECT period, coalesce(id, owner) AS station_id, CAST(sum(o) AS BIGINT) AS departure_count,
+                   CAST(sum(i) AS BIGINT) AS return_count
+            FROM _folded LEFT JOIN _owners USING (folded) GROUP BY 1, 2),
+_directory AS (""" + STATION_DIRECTORY_SQL + """)
+SELECT period, c.station_id, d.name AS station_name, departure_count, return_count
+FROM _counts c LEFT JOIN _directory d ON c.station_id = d.station_id
+"""

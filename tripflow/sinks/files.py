@@ -120,9 +120,8 @@ def forget(df: DataFrame) -> None:
     """Removes the table behind ``df`` if `written` made it; any other DataFrame is left alone."""
     path = _folders.pop(df, None)
     if path:
-        spark = df.sparkSession
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def read_by_month(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",

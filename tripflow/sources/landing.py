@@ -144,14 +144,15 @@ def merged_trips(lines: DataFrame, readable: DataFrame, formats: tuple[str, ...]
     return rows.where(F.col("departure").isNotNull()).withColumn("period", month_period("departure"))
 
 
+def extra_value(name: str) -> Column:
+    """The value that the ``extra`` pairs have for a header name."""
+    return F.get(F.filter("extra", lambda p: p["name"] == name), 0)["value"]
+
+
 def expand_extra(rows: DataFrame, names: list[str]) -> DataFrame:
     """Turn the ``extra`` pairs into one column per header name in ``names``."""
     taken = set(rows.columns)
-
-    def named(name: str):
-        return lambda p: p["name"] == name
-
-    cols = [F.get(F.filter("extra", named(n)), 0)["value"].alias(n) for n in names if n not in taken]
+    cols = [extra_value(n).alias(n) for n in names if n not in taken]
     return rows.select(*[c for c in rows.columns if c != "extra"], *cols)
 
 

@@ -22,15 +22,16 @@ STAGE_BUCKET = "citybike-stage-7f3a"
 TEST_EVENT = "s3:TestEvent"
 
 
-def _outcome(index: Column, bucket: Column, key: Column, outcome: Column) -> Column:
+def _outcome(index: Column, bucket: Column, key: Column, version: Column, outcome: Column) -> Column:
     return F.struct(index.cast("int").alias("event_index"), bucket.alias("bucket"), key.alias("raw_key"),
-                    outcome.alias("outcome"))
+                    version.cast("string").alias("version_id"), outcome.alias("outcome"))
 
 
-def decoded_notices(notices: DataFrame, first_only: bool = False) -> DataFrame:
+def decoded_notices(notices: DataFrame, first_only: bool = False, prefix: str = METRICS_PREFIX) -> DataFrame:
     """One row per event or rejected message: ``outcome`` is ``event`` or a reject reason.
 
-    Columns: message_id, received_at, event_index, bucket, object_key, period, outcome.
+    Columns: message_id, received_at, event_index, bucket, object_key, version_id (NULL if the event
+    names none), period, outcome. Events whose keys don't begin with ``prefix`` are left out.
     Each message is classified and turned into its list of outcomes in one
     projection, then exploded once. ``first_only`` keeps only the first event
     of each list, for consumers that read one event per message.
@@ -51,28 +52,30 @@ def decoded_notices(notices: DataFrame, first_only: bool = False) -> DataFrame:
     if first_only:
         records = F.when(F.size(records) > 0, F.slice(records, 1, 1)).otherwise(records)
     no_value = F.lit(None).cast("string")
+    inline = notices.schema["record"].dataType["s3"].dataType["object"].dataType
+    inline_version = F.col("record.s3.object.versionId") if "versionId" in inline.names else no_value
     outcomes = (
         # The queue record is the event.
         F.when(~F.col("_has_body"), F.array(_outcome(F.lit(0), F.col("record.s3.bucket.name"),
-                                                     F.col("record.s3.object.key"), F.lit("event"))))
-        .when(bad_json, F.array(_outcome(F.lit(None), no_value, no_value, F.lit("bad_json"))))
+                                                     F.col("record.s3.object.key"), inline_version, F.lit("event"))))
+        .when(bad_json, F.array(_outcome(F.lit(None), no_value, no_value, no_value, F.lit("bad_json"))))
         # Test events and bodies without a list are skipped: no outcome.
         .when(is_test | records.isNull(), F.lit(None))
-        .when(F.size(records) == 0, F.array(_outcome(F.lit(None), no_value, no_value, F.lit("empty_records"))))
+        .when(F.size(records) == 0, F.array(_outcome(F.lit(None), no_value, no_value, no_value, F.lit("empty_records"))))
         # Every event of the list, in order.
         .otherwise(F.transform(records, lambda e, i: _outcome(
             i, F.try_variant_get(e, "$.s3.bucket.name", "string"), F.try_variant_get(e, "$.s3.object.key", "string"),
-            F.lit("event")))))
+            F.try_variant_get(e, "$.s3.object.versionId", "string"), F.lit("event")))))
     rows = staged.select("message_id", "received_at", F.explode(outcomes).alias("_o")).select(
-        "message_id", "received_at", "_o.event_index", "_o.bucket", "_o.raw_key", "_o.outcome")
+        "message_id", "received_at", "_o.event_index", "_o.bucket", "_o.raw_key", "_o.version_id", "_o.outcome")
     lacking = (F.col("outcome") == "event") & (F.col("bucket").isNull() | F.col("raw_key").isNull())
     decoded_key = F.try_url_decode("raw_key")
     outcome = (F.when(lacking, F.lit("no_event"))
                .when((F.col("outcome") == "event") & decoded_key.isNull(), F.lit("bad_key"))
                .otherwise(F.col("outcome")))
-    in_scope = (outcome != "event") | F.coalesce(decoded_key.startswith(METRICS_PREFIX), F.lit(False))
+    in_scope = (outcome != "event") | F.coalesce(decoded_key.startswith(prefix), F.lit(False))
     return (rows.where(in_scope)
-            .select("message_id", "received_at", "event_index", "bucket", decoded_key.alias("object_key"),
+            .select("message_id", "received_at", "event_index", "bucket", decoded_key.alias("object_key"), "version_id",
                     F.when(outcome == "event", period_from_key(decoded_key)).alias("period"),
                     outcome.alias("outcome")))
 
