@@ -111,3 +111,17 @@ def test_long_chain_is_one_component(spark):
 def test_no_rows(spark):
     none = documents(spark, [])
     assert equal_texts(none).count() == near_copies(none).count() == without_near_copies(none).count() == 0
+
+
+def test_texts_are_not_lost_with_others_of_the_same_id(spark):
+    """Made-up rows: ids that repeat with other texts, rows that repeat, and copies without an id."""
+    rows = [(1, "same"), (2, "Same"), (1, "unique text"), (5, "twice"), (5, "twice"), (None, "no id"), (None, "NO ID"), (None, "same")]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, copy string")
+    kept = without_copies(table, "largest")
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == [
+        (0, "no id"), (1, "unique text"), (2, "same"), (5, "twice")]
+    family = [" ".join(f"w{i}" for i in range(400)) + end for end in ("", " more")]
+    near = spark.createDataFrame([(1, family[0]), (2, family[1]), (2, "quite another text")], "doc_id long, text string")
+    assert near_copies(near).select("component_id").distinct().count() == 2
+    assert sorted(r.text[:5] for r in without_near_copies(near).collect()) == ["quite", "w0 w1"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tripflow.llm.mixing import block_quotas, mixed_documents, plan_mix, source_targets
+from tripflow.llm.mixing import block_quotas, mix_by_weight, mixed_documents, plan_mix, source_targets
 
 SIZES = "source string, source_size long"
 
@@ -69,13 +69,19 @@ def test_taken_words_come_near_the_targets(spark):
     assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(sum(r.size for r in rows))
 
 
-def test_mixed_texts_have_the_planned_words(spark):
+def test_mixed_texts_are_whole_and_hold_the_planned_words(spark):
     planned = {r.doc_id: r.taken for r in plan_mix(documents(spark)).collect() if r.taken}
+    texts = {r.doc_id: r.text for r in documents(spark).collect()}
     words: dict[int, int] = {}
+    ends = 0
     for row in mixed_documents(documents(spark)).collect():
-        assert len(row.text.split()) == row.mixed_words
+        assert row.text == texts[row.doc_id]
+        over = len(row.text.split()) - row.mixed_words
+        assert over >= 0
+        ends += over > 0
         words[row.doc_id] = words.get(row.doc_id, 0) + row.mixed_words
     assert words == planned
+    assert 0 < ends <= 3  # one document of each source at most
 
 
 def test_rows_without_or_with_repeated_ids_are_mixed(spark):
@@ -90,3 +96,28 @@ def test_rows_without_or_with_repeated_ids_are_mixed(spark):
 def test_no_rows(spark):
     none = documents(spark).limit(0)
     assert plan_mix(none).count() == mixed_documents(none).count() == 0
+
+
+def test_taken_words_equal_a_plain_walk_along_each_line(spark, tmp_path, monkeypatch):
+    """Every source's documents in their order, over and over, until its blocks are used up."""
+    monkeypatch.setattr("tripflow.llm.mixing.BUCKET_ROWS", 50)
+    documents(spark).drop("size").write.parquet(str(tmp_path / "documents.parquet"))
+    result = mix_by_weight(spark, str(tmp_path))
+    assert result.columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
+    rows = result.collect()
+    sources = {r.doc_id: r.source for r in documents(spark).collect()}
+    sizes = {r.doc_id: r["size"] for r in rows}
+    buckets = len(rows) // 50 + 1
+    order = {r.doc_id: (r.b, r.o) for r in spark.createDataFrame([(i,) for i in sizes], "doc_id long").selectExpr(
+        "doc_id", "xxhash64(17, doc_id) AS o").selectExpr("doc_id", "o", f"pmod(xxhash64(o), {buckets}) AS b").collect()}
+    for source in set(sources.values()):
+        line = sorted((i for i in sizes if sources[i] == source), key=order.get)
+        left = sum(r.taken for r in rows if sources[r.doc_id] == source)
+        assert left % 16 == 0
+        taken = dict.fromkeys(line, 0)
+        while left:
+            for i in line:
+                step = min(left, sizes[i])
+                taken[i] += step
+                left -= step
+        assert {r.doc_id: r.taken for r in rows if sources[r.doc_id] == source} == taken

@@ -121,6 +121,19 @@ PAGES = [
     ("""<div class="wrapper menu-closed"><h2>Frost again</h2><p>The plums froze as well, and so did the cherries at the river.</p>
      <div class="widget-2 sidebar-left">Call us when you see smoke above the rows at night.</div></div>""",
      "Frost again\nThe plums froze as well, and so did the cherries at the river."),
+    ("""<article><h1><a href=/tide>Spring tide</a></h1><p>The quay is under water.</p><p class="advert">Boots for every foot.</p>
+     <p>It will be dry by noon.</p><p class="newsletter-signup">Get the tides by mail.<p>Take the bridge.</p></article>""",
+     "Spring tide\nThe quay is under water.\nIt will be dry by noon.\nTake the bridge."),
+    ("""<div class="td-main"><p>The ferry stays in the harbour until the wind has turned to the west.</p></div>
+     <div class="td-sidebar"><p>Tickets are sold at the kiosk, at the mill and in the post office.</p></div>
+     <div class="elementor-footer"><p>This paper is printed on the island, twice a week, by hand.</p></div>""",
+     "The ferry stays in the harbour until the wind has turned to the west."),
+    ("""<table><tr><td class="sidebar"><ul><li>Maps<li>Tides</ul><td><h2>Fog</h2><p>No boat has left the bay since Friday,
+     and nobody knows when the next one will.</table>""",
+     "Fog\nNo boat has left the bay since Friday, and nobody knows when the next one will."),
+    ("""<form action="/page"><div class="top"><h1>Salt</h1><p>The old salt works open again in June, with new pans and a new roof.</p>
+     <p>Bring a hat.</p></div><form><p>Search this site</p></form></form>""",
+     "Salt\nThe old salt works open again in June, with new pans and a new roof.\nBring a hat."),
     ("<article><p>Cut off &lt;here&gt;", "Cut off <here>"),
     ("<!-- never closed <article><p>Gone</p>", ""), ("<style>p{}</style>", ""), (None, ""), ("", ""),
 ]
@@ -143,7 +156,7 @@ def test_text_after_many_elements_left_open(before):
     assert [(text, kind) for text, _, _, kind in found if text[:4] != "Page"] == [("One two.", "article"), ("Three.", "")]
 
 
-@pytest.mark.parametrize("piece", ["<p ", "<!--", "<a b='", "<div>", "<", "&", "<script>", "</x>", "<i><div></x>", "<svg>"])
+@pytest.mark.parametrize("piece", ["<li>", "<td>", "<tr><td>", "<li><ul>", "<form>", "<form></form>", "<p ", "<!--", "<a b='", "<div>", "<", "&", "<script>", "</x>", "<i><div></x>", "<svg>"])
 def test_broken_markup_takes_linear_time(piece):
     assert len(Blocks(piece * 50_000).found) <= 1
 

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.columns import all_columns
+from tripflow.llm.columns import all_columns, free_name
+from tripflow.sinks.files import written
 from tripflow.sources.tables import read_table
 
 
@@ -33,7 +34,8 @@ def equal_texts(documents: DataFrame, keep: str = "smallest") -> DataFrame:
 
     ``documents`` needs doc_id and text. The result has doc_id, keep_id, group_size, kept and
     text_sha256 (of the folded text). Null and empty texts are equal. Every row counts
-    towards its group; rows that repeat the kept doc_id are all kept. No rows give no rows.
+    towards its group; rows that repeat the kept doc_id all count as kept, and null is kept only
+    where a text has no other id. No rows give no rows.
     """
     chosen = {"smallest": F.min, "largest": F.max}[keep]
     texts = documents.select("doc_id", folded("text").alias("folded")).withColumn("hash", F.unhex(F.md5("folded")))
@@ -45,14 +47,27 @@ def equal_texts(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     return (
         texts.select("doc_id", "hash", F.sha2("folded", 256).alias("text_sha256"))
         .join(groups, ["hash", "text_sha256"])
-        .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     )
 
 
 def without_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = equal_texts(documents, keep).filter(~F.col("kept")).select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*all_columns(documents))
+    """One row for each text, with all its columns: that with the ``keep`` doc_id.
+
+    Rows are told apart by doc_id and text together, so a unique text stays even if its doc_id
+    occurs with other texts. Of rows that agree in both, one stays.
+    """
+    copy = free_name(documents, "copy")
+    found = written(equal_texts(documents, keep).groupBy("doc_id", "text_sha256", "kept").count().where(
+        "NOT kept OR count > 1").select(F.struct("doc_id", "text_sha256", "kept").alias(copy)), "copies")
+    same = F.col("doc_id").eqNullSafe(F.col(f"{copy}.doc_id")) & (F.sha2(folded("text"), 256) == F.col(f"{copy}.text_sha256"))
+    columns = all_columns(documents)
+    single = documents.join(found, same, "left_anti").select(*columns)
+    repeated = found.where(F.col(f"{copy}.kept"))
+    if repeated.isEmpty():
+        return single
+    first = documents.join(repeated, same).groupBy(copy).agg(F.first(F.struct(*columns)).alias(copy + "_row"))
+    return single.unionByName(first.select(f"{copy}_row.*"))
 
 
 def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:

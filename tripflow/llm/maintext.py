@@ -9,7 +9,7 @@ which blocks are main text.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -41,6 +41,16 @@ ARTICLE_WORDS = frozenset("article articlebody content entry main post story".sp
 PLAIN_WORDS = ARTICLE_WORDS | frozenset(
     "area articles bar block body bottom bottombar box card container form global group inner item items left links list "
     "outer page panel posts primary right secondary section site text thread top topbar web wp wrap wrapper".split())
+# Before the word for a part of the page, these say that it is missing or what state it is in.
+STATES = frozenset("disable disabled has have hide is no non not show single the toggle with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements without an end tag end where one of their kind begins, unless that is within another such list or table.
+ENDED_BY = {
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td": ("td th", "table"), "th": ("td th", "table"),
+    "tr": ("tr td th", "table"), "tbody": ("thead tbody tfoot tr td th", "table"), "tfoot": ("thead tbody tfoot tr td th", "table"),
+}
+# A form that holds more of a page's words than this is there for technical reasons.
+WHOLE_PAGE = 0.5
 # Elements whose content isn't markup.
 RAW = frozenset("script style title textarea iframe noscript".split())
 # Elements within which /> ends an element.
@@ -96,13 +106,15 @@ def markup(html: str) -> Iterator[tuple[str, str, str]]:
 def tells(names: list[str], words: frozenset[str]) -> bool:
     """Whether a class, id or role as a whole names one of ``words``.
 
-    "site-sidebar" is a sidebar; "has-sidebar" and "header-fixed" only say what a page looks
-    like, and an "entry-header" holds an article's headline.
+    "site-sidebar" is a sidebar, and so is a theme's own "td-sidebar"; "has-sidebar" and
+    "header-fixed" only say what a page looks like, and an "entry-header" holds an article's headline.
     """
     for name in names:
         parts = [p for p in re.split(r"[\W_]+", name) if len(p) > 1 and p.isalpha()]
         headline = parts[-1:] == ["header"] and set(parts[:-1]) & (ARTICLE_WORDS - {"main"})
-        if not headline and set(parts) & words and set(parts) <= words | FURNITURE_WORDS | PLAIN_WORDS:
+        known = set(parts) & words and set(parts) <= words | FURNITURE_WORDS | PLAIN_WORDS
+        prefixed = set(parts[-1:]) & words and not set(parts) & STATES
+        if not headline and (known or prefixed):
             return True
     return False
 
@@ -114,9 +126,12 @@ class Blocks:
         self.found: list[tuple[str, int, int, str]] = []
         # Open elements and their kinds: "article", "furniture", "hidden" or that of what is around.
         self.open: list[tuple[str, str]] = []
-        self.names: Counter[str] = Counter()
+        # For each name, the places of its open elements.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        # For each form, the kind of what is around it and its number of words.
+        self.forms: dict[str, list] = {}
         self.parts: list[str] = []
-        self.linked, self.in_link = 0, False
+        self.linked, self.in_link, self.own_kind, self.heading = 0, False, None, False
         for what, value, attributes in markup(html):
             if what == "text":
                 self.text(value)
@@ -126,30 +141,36 @@ class Blocks:
                 self.parts.append(" ")
             elif value not in INLINE:
                 self.end_block()
-                self.in_link = False
+                self.in_link, self.heading = False, what == "start" and value in HEADINGS
                 self.start(value, attributes) if what == "start" else self.end(value)
         self.end_block()
+        self.judge_forms()
 
     def kind(self) -> str:
-        return self.open[-1][1] if self.open else ""
+        return self.own_kind or (self.open[-1][1] if self.open else "")
 
     def text(self, text: str) -> None:
         if self.kind() != "hidden":
             self.parts.append(text)
-            if self.in_link:
+            # An article's headline may lead to the article itself.
+            if self.in_link and not (self.heading and self.kind() == "article"):
                 self.linked += len(text.split())
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
             self.found.append((" ".join(words), len(words), min(self.linked, len(words)), self.kind()))
-        self.parts, self.linked = [], 0
+        self.parts, self.linked, self.own_kind = [], 0, None
 
     def start(self, name: str, attributes: str) -> None:
-        if name in VOID or name == "p":
+        if name in VOID:
             return
+        self.end_others(name)
         kind = self.kind()
         names = " ".join(v.strip("\"'") for _, v in ABOUT.findall(attributes)).lower().split()
+        if name == "p":  # reaches to the next block, whether it has an end tag or not
+            self.own_kind = "furniture" if kind != "hidden" and tells(names, FURNITURE_WORDS) else None
+            return
         if name in HIDDEN or kind == "hidden":
             kind = "hidden"
         elif name in ARTICLE:
@@ -158,6 +179,9 @@ class Blocks:
             kind = "furniture" if beside else "article"
         elif name == "header" and kind == "article":
             pass  # the article's own, whatever its class
+        elif name == "form" and kind != "furniture":
+            around, kind = kind, f"form {len(self.forms)}"
+            self.forms[kind] = [around, len(self.found)]
         elif name in FURNITURE:
             kind = "furniture"
         elif name not in ("html", "body") and names:
@@ -165,15 +189,44 @@ class Blocks:
                 kind = "furniture"
             elif ARTICLE_WORDS & set(re.findall(r"[a-z]+", " ".join(names))):
                 kind = "article"
+        self.places[name].append(len(self.open))
         self.open.append((name, kind))
-        self.names[name] += 1
+
+    def end_others(self, name: str) -> None:
+        """Closes an element that ends where this one begins."""
+        others, around = ENDED_BY.get(name, ("", ""))
+
+        def last(names: str) -> int:
+            return max((self.places[n][-1] for n in names.split() if self.places[n]), default=-1)
+
+        border = last(around)
+        first = min((at for n in others.split() if self.places[n] and (at := self.places[n][-1]) > border), default=None)
+        if first is not None:
+            self.close(first)
 
     def end(self, name: str) -> None:
         """Closes the last element of this name and all that was left open within it."""
-        closed = None
-        while closed != name and self.names[name]:
-            closed, _ = self.open.pop()
-            self.names[closed] -= 1
+        if self.places[name]:
+            self.close(self.places[name][-1])
+
+    def close(self, place: int) -> None:
+        if self.open[place][1] in self.forms and (place == 0 or self.open[place - 1][1] != self.open[place][1]):
+            self.forms[self.open[place][1]].append(len(self.found))
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
+
+    def judge_forms(self) -> None:
+        """Forms are furniture, unless they hold most of the page: then they don't count."""
+        if not self.forms:
+            return
+        before = [0]
+        for _, words, _, _ in self.found:
+            before.append(before[-1] + words)
+        kinds = {}
+        for form, (around, first, *last) in self.forms.items():
+            inside = before[last[0] if last else -1] - before[first]
+            kinds[form] = kinds.get(around, around) if inside > WHOLE_PAGE * before[-1] else "furniture"
+        self.found = [(*block[:3], kinds.get(block[3], block[3])) for block in self.found]
 
 
 def describe(blocks: list[tuple[str, int, int, str]]) -> np.ndarray:

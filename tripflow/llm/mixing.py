@@ -137,23 +137,20 @@ def plan_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_rep
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: a row for each time that a document is used, with all its columns.
 
-    Columns added, or replaced if there: ``repeat`` (from 1) and ``mixed_words``. Where a
-    source's share ends within a document, the text ends there too. Rows that agree in doc_id
-    (null too) and number of words are used equally often.
+    Columns added, or replaced if there: ``repeat`` (from 1) and ``mixed_words``. Texts are always
+    whole. Where a source's share ends within a document, ``mixed_words`` says how many of its
+    words belong to the share; the rest is over it. Rows that agree in doc_id (null too) and
+    number of words are used equally often.
     """
     mix = free_name(documents, "mix")
     size, taken = F.col(f"{mix}.size"), F.col(f"{mix}.taken")
     plan = plan_mix(documents, **options).filter("taken > 0").groupBy("doc_id", "size").agg(
         F.max("taken").alias("taken")).select(F.struct("doc_id", "size", "taken").alias(mix))
     counted = documents.withColumn(f"{mix}_size", word_count("text"))
-    words = F.least(size, taken - (F.col("repeat") - 1) * size)
-    cut = F.concat_ws("", F.slice(F.regexp_extract_all(
-        "text", F.lit(f"([{SEPARATORS}]*[^{SEPARATORS}]+)"), F.lit(1)), F.lit(1), F.col("mixed_words").cast("int")))
     return (
         counted.join(plan, F.col("doc_id").eqNullSafe(F.col(f"{mix}.doc_id")) & (F.col(f"{mix}_size") == size))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.ceil(taken / size))))
-        .withColumn("mixed_words", words)
-        .withColumn("text", F.when(F.col("mixed_words") < size, cut).otherwise(F.col("text")))
+        .withColumn("mixed_words", F.least(size, taken - (F.col("repeat") - 1) * size))
         .drop(mix, f"{mix}_size")
     )
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.columns import all_columns
+from tripflow.llm.columns import all_columns, free_name
 from tripflow.llm.components import connected_components
 from tripflow.sinks.files import written
 from tripflow.sources.tables import read_table
@@ -103,7 +103,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int, blocks: int, pivots: int
 
 
 def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Each document's fingerprint and group: doc_id, fingerprint, component_id.
+    """Each document's fingerprint and group: doc_id, fingerprint, component_id, text_hash.
 
     The fingerprint is 16 hexadecimal digits. A group is everything that can be reached over
     pairs of fingerprints at most ``max_bits`` apart; component_id is its smallest doc_id.
@@ -111,21 +111,29 @@ def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     ``documents`` needs doc_id and text. Texts without words (null too) have fingerprint 0 and
     are linked like any other. No rows give no rows.
     """
-    prints = written(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
+    prints = written(documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                      fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
     nodes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
     groups = connected_components(near_fingerprints(nodes, max_bits, block_count(nodes.count(), max_bits)))
     nodes = nodes.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(nodes, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def without_near_copies(documents: DataFrame, **options) -> DataFrame:
-    """One document of each group, that with the smallest doc_id, with all its columns."""
-    dropped = near_copies(documents, **options).filter("doc_id <> component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*all_columns(documents))
+    """One document of each group, that with the smallest doc_id, with all its columns.
+
+    Documents are told apart by doc_id and text together, so that one whose doc_id also occurs
+    with another text isn't lost with it.
+    """
+    copy = free_name(documents, "copy")
+    dropped = near_copies(documents, **options).filter("doc_id <> component_id").select(
+        F.struct("doc_id", "text_hash").alias(copy)).distinct()
+    same = (F.col("doc_id") == F.col(f"{copy}.doc_id")) & (F.xxhash64("text") == F.col(f"{copy}.text_hash"))
+    return documents.join(dropped, same, "left_anti").select(*all_columns(documents))
 
 
 def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near copies among all documents."""
-    return near_copies(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return near_copies(read_table(spark, root, "documents", ["doc_id", "text"])).drop("text_hash")

@@ -21,7 +21,6 @@ from tripflow.sources.tables import read_table
 
 # The model is fitted on at most so many labelled rows, the first in the order of a hash.
 MAX_LABELLED = 20_000
-MAX_FEATURES = 4096
 # Features whose share of toxic documents is off by fewer standard errors are left out.
 MIN_ERRORS = 4.0
 SWAP_PENALTY = 1.0
@@ -91,7 +90,6 @@ def telling_features(labelled: DataFrame) -> list[str]:
     chosen = (
         labelled.select("text", "label").mapInArrow(count, "feature string, n long, toxic long")
         .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).filter(errors >= MIN_ERRORS)
-        .orderBy(errors.desc(), "feature").limit(MAX_FEATURES)
     )
     return sorted({r.feature for r in chosen.collect()} | set(SWAPS))
 
@@ -145,8 +143,9 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarra
                 "other": pa.array([encoder({SWAPS.get(x, x) for x in w}) if w & SWAPS.keys() else None for w in words],
                                   pa.list_(pa.int32()))})
 
+    kind = labelled.schema["doc_id"].dataType.simpleString()
     rows = labelled.select("doc_id", "text", "label").mapInArrow(
-        encode, "doc_id long, label double, own array<int>, other array<int>").toArrow().sort_by("doc_id")
+        encode, f"doc_id {kind}, label double, own array<int>, other array<int>").toArrow().sort_by("doc_id")
     own, other = rows["own"].to_pylist(), rows["other"].to_pylist()
     if not own:
         return features, np.zeros(len(features) + 1)
