@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.columns import all_columns, free_name
-from tripflow.sinks.files import written
 from tripflow.sources.tables import read_table
 
 
@@ -24,7 +24,7 @@ def folded(text: str) -> Column:
     return F.coalesce(F.arrow_udf(_lower, "string")(F.col(text)), F.lit(""))
 
 
-def equal_texts(documents: DataFrame, keep: str = "smallest") -> DataFrame:
+def equal_texts(documents: DataFrame, keep: str = "smallest", also: tuple[Column, ...] = ()) -> DataFrame:
     """Each document's group of equal texts and whether it is the one that stays.
 
     Texts are grouped by a 128-bit hash and, within a hash, by their bytes, so that a
@@ -35,19 +35,20 @@ def equal_texts(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     ``documents`` needs doc_id and text. The result has doc_id, keep_id, group_size, kept and
     text_sha256 (of the folded text). Null and empty texts are equal. Every row counts
     towards its group; rows that repeat the kept doc_id all count as kept, and null is kept only
-    where a text has no other id. No rows give no rows.
+    where a text has no other id. Columns in ``also`` are added. No rows give no rows.
     """
     chosen = {"smallest": F.min, "largest": F.max}[keep]
-    texts = documents.select("doc_id", folded("text").alias("folded")).withColumn("hash", F.unhex(F.md5("folded")))
+    texts = documents.select("doc_id", folded("text").alias("folded"), *also).withColumn("hash", F.unhex(F.md5("folded")))
     groups = (
         texts.groupBy("hash", "folded").agg(chosen("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select("hash", F.sha2("folded", 256).alias("text_sha256"), "keep_id", "group_size")
     )
+    added = [name for name in texts.columns if name not in ("doc_id", "folded", "hash")]
     # Two texts under one hash are two groups; the longer digest says which one a document is in.
     return (
-        texts.select("doc_id", "hash", F.sha2("folded", 256).alias("text_sha256"))
+        texts.select("doc_id", "hash", F.sha2("folded", 256).alias("text_sha256"), *added)
         .join(groups, ["hash", "text_sha256"])
-        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", *added)
     )
 
 
@@ -57,17 +58,14 @@ def without_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     Rows are told apart by doc_id and text together, so a unique text stays even if its doc_id
     occurs with other texts. Of rows that agree in both, one stays.
     """
-    copy = free_name(documents, "copy")
-    found = written(equal_texts(documents, keep).groupBy("doc_id", "text_sha256", "kept").count().where(
-        "NOT kept OR count > 1").select(F.struct("doc_id", "text_sha256", "kept").alias(copy)), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col(f"{copy}.doc_id")) & (F.sha2(folded("text"), 256) == F.col(f"{copy}.text_sha256"))
+    low, high = (free_name(documents, name) for name in ("low", "high"))
+    text = F.coalesce(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(""))
+    row = F.xxhash64("doc_id", text).alias(low), F.xxhash64(F.lit(1), "doc_id", text).alias(high)
+    dropped = equal_texts(documents, keep, row).filter(~F.col("kept")).select(low, high)
     columns = all_columns(documents)
-    single = documents.join(found, same, "left_anti").select(*columns)
-    repeated = found.where(F.col(f"{copy}.kept"))
-    if repeated.isEmpty():
-        return single
-    first = documents.join(repeated, same).groupBy(copy).agg(F.first(F.struct(*columns)).alias(copy + "_row"))
-    return single.unionByName(first.select(f"{copy}_row.*"))
+    # Rows that repeat lie together after the join.
+    left = documents.select(*columns, *row).join(dropped, [low, high], "left_anti")
+    return left.groupBy(low, high).agg(F.first(F.struct(*columns)).alias(low + "row")).select(f"{low}row.*")
 
 
 def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:
