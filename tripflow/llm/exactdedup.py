@@ -63,8 +63,10 @@ def without_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     row = F.xxhash64("doc_id", text).alias(low), F.xxhash64(F.lit(1), "doc_id", text).alias(high)
     dropped = equal_texts(documents, keep, row).filter(~F.col("kept")).select(low, high)
     columns = all_columns(documents)
-    # Rows that repeat lie together after the join.
     left = documents.select(*columns, *row).join(dropped, [low, high], "left_anti")
+    if documents.groupBy(*row).count().where("count > 1").isEmpty():
+        return left.select(*columns)
+    # Rows that repeat lie together after the join.
     return left.groupBy(low, high).agg(F.first(F.struct(*columns)).alias(low + "row")).select(f"{low}row.*")
 
 
