@@ -6,4 +6,12 @@ upserts, and produces daily figures and exports for BI tools. Every job is a
 DataFrame plan; see the README for the list of jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["session"]
+
+# The few Python functions that run in tasks travel with them, so that executors need only
+# the public libraries installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tripflow.functions.keys import metrics_key, raw_key
 from tripflow.functions.times import month_of_valid_text, parse_timestamp
-from tripflow.operators import fleet, realstations, reports, stations, timeline, trips
+from tripflow.operators import fleet, realstations, rebalancing, reports, stations, timeline, trips
 from tripflow.session import apply_job_settings, work_dir
 from tripflow.sinks.files import (
     ensure_apart, read_by_month, read_single_csv, write_by_month, write_single_csv,
@@ -282,6 +282,11 @@ def station_dock_needs(spark: SparkSession, root: str) -> DataFrame:
     return fleet.dock_needs(dedup_trips(spark, root))
 
 
+def rebalancing_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which stations give bikes to which others at the end of each day, to undo the day's drift."""
+    return rebalancing.rebalancing_plan(station_dock_needs(spark, root), station_directory(spark, root))
+
+
 def station_directory(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_directory(_trips(spark, root))
 
