@@ -169,7 +169,8 @@ def neighbours(vectors: DataFrame, asking: Column, k: int = NEIGHBOURS, slack: f
     for block in range(blocks):
         mine = F.pmod(F.xxhash64(F.lit(1), "key"), F.lit(blocks)) == block
         asked = distinct.where(mine).toArrow()  # about BLOCK_QUERIES rows
-        best = shards.mapInArrow(_search_shards(asked, k, slack), "key string, ids array<long>, score double")
+        # One more, as a query also finds itself.
+        best = shards.mapInArrow(_search_shards(asked, k + 1, slack), "key string, ids array<long>, score double")
         found = best if found is None else found.unionByName(best)
 
     near = found.select("key", "score", F.explode("ids").alias("vec_id"))
