@@ -7,6 +7,7 @@ needs more than labelled texts of that language and of its length do is rejected
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Iterator
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tripflow.llm.columns import free_name
 from tripflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 UNKNOWN = "und"
 # Every so many-th labelled text is left out of a trial model, to see what texts that it didn't learn from need.
 TRIAL_PARTS = 5
@@ -238,9 +241,15 @@ def language(text: str, learned: dict[str, tuple], spark: SparkSession) -> Colum
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
-    """The documents that are accepted as one of the languages labelled among them."""
+    """The documents that are accepted as one of the languages labelled among them.
+
+    Without any labelled text no language is known, so no document is kept; a warning says so.
+    """
     name = free_name(documents, "language")
-    judged = documents.withColumn(name, language("text", train(documents), documents.sparkSession))
+    learned = train(documents)
+    if not learned:
+        log.warning("no text has a language label, so no document is kept")
+    judged = documents.withColumn(name, language("text", learned, documents.sparkSession))
     return judged.filter(F.col(name)["accepted"]).drop(name)
 
 
